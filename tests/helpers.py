@@ -23,8 +23,10 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "item") and not hasattr(v, "tolist") or type(v).__module__ == "numpy":
+        v = v.item() if hasattr(v, "item") and getattr(v, "ndim", 0) == 0 else v
     if isinstance(v, float):
         if math.isnan(v):
             return None
