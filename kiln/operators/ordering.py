@@ -90,11 +90,26 @@ def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
     return prefix_count(df, order, by, out=out, **kw).withColumn(out, F.col(out).cast("long"))
 
 
+def string_sort_key(c: str) -> Column:
+    """A number that never decreases as the string increases in Spark's
+    (UTF-8 byte) order: its first six bytes read as a big-endian integer.
+
+    Exact in a double (48 bits), so it can lead a bucketed order; the full
+    string breaks the ties.
+    """
+    head = F.substring(F.encode(F.col(c), "UTF-8"), 1, 6)
+    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("long")
+
+
 def dense_codes(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "code",
                 **kw) -> DataFrame:
-    """Distinct values of numeric ``value`` (per ``by``) with their 0-based
-    rank in ascending order. Returns (by..., value, out)."""
+    """Distinct values of ``value`` (per ``by``) with their 0-based rank in
+    ascending order (numeric order for numbers, byte order for strings).
+    Returns (by..., value, out)."""
     distinct = df.select(*by, value).distinct()
+    if dict(distinct.dtypes)[value] == "string":
+        keyed = distinct.withColumn("_sk", string_sort_key(value))
+        return with_position(keyed, ["_sk", value], by, out=out, **kw).drop("_sk")
     return with_position(distinct, [value], by, out=out, **kw)
 
 
