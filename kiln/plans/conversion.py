@@ -136,3 +136,48 @@ SELECT instance_id, CAST(coalesce(item_price_level - lag(item_price_level) OVER
          PARTITION BY item_id ORDER BY context_timestamp, instance_id), 0) AS INTEGER) AS change
 FROM base
 """
+
+
+# ---------------------------------------------------------------- sparse samples
+
+def conversion_families():
+    """Families of the conversion model, in id-range order."""
+    from kiln.operators.encoding import BIN, VAL, Family
+    return [Family("item_id", BIN), Family("item_brand_id", BIN), Family("shop_id", BIN),
+            Family("item_posrate", VAL), Family("recent_15minutes", VAL), Family("shop_score_delivery", VAL)]
+
+
+def fit_conversion_dictionary(prepared: DataFrame) -> DataFrame:
+    """Dictionary over the prepared rows, values numbered in file order."""
+    from kiln.operators.encoding import fit_dictionary
+    return fit_dictionary(prepared, conversion_families(), ORDER_COL)
+
+
+def conversion_feature_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the feature dictionary; return it."""
+    dictionary = materialize(spark, fit_conversion_dictionary(prepared_log(spark, folder)),
+                             "conversion_feature_dictionary")
+    return dictionary.select("family", "kind", "value", "feature_id", "cover", "dimension")
+
+
+def encoded_samples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(samples, dictionary): samples are (instance_id, label, pairs) of the
+    prepared rows, encoded with one saved fit of the dictionary."""
+    from kiln.operators.encoding import encode
+    prepared = materialize(spark, prepared_log(spark, folder), "conversion_prepared")
+    dictionary = materialize(spark, fit_conversion_dictionary(prepared), "conversion_feature_dictionary")
+    encoded = encode(prepared, dictionary, conversion_families(), [KEY])
+    samples = prepared.select(KEY, F.col(LABEL).alias("label")).join(encoded, KEY)
+    return samples, dictionary
+
+
+def conversion_sparse_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Write 'label qid:N id:value ...' lines to a sample folder; return them by instance_id."""
+    from kiln.session import output_dir
+    from kiln.sources.libsvm import write_samples
+    samples, _ = encoded_samples(spark, folder)
+    path = write_samples(samples, output_dir(spark, "conversion_sparse_samples"), qid=KEY)
+    lines = spark.read.text(path)
+    qid = F.regexp_extract("value", r"qid:(\d+)", 1).cast("long")
+    return lines.select(qid.alias(KEY), F.split("value", " ").getItem(0).cast("int").alias("label"),
+                        F.col("value").alias("line"))
