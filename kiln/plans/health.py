@@ -143,17 +143,66 @@ def family_starts(sizes: DataFrame, family: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tokens
 
+def discovered_words(texts: DataFrame, text: str, max_n: int = 4, min_count: int = 5,
+                     min_pmi: float = 2.0) -> DataFrame:
+    """(phrase, count, pmi): character n-grams (2..max_n) of ``texts`` that
+    are frequent and cohesive.
+
+    Every n-gram occurrence is counted (map-side combined, one row per
+    distinct gram after the shuffle). Cohesion is the smallest pointwise
+    mutual information over the gram's split points, ln(c(w) N / (c(l) c(r)))
+    with N the number of characters, so a gram is kept only if no split
+    explains it as two independent parts. Sub-gram counts are joined on the
+    gram text, never broadcast.
+    """
+    chars = texts.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull())
+    n_chars = F.char_length("_t")
+    grams = chars.select("_t", F.explode(F.sequence(F.lit(1), F.lit(max_n))).alias("_n")) \
+        .select("_t", "_n", F.explode(F.sequence(F.lit(0), F.greatest(n_chars - F.col("_n"), F.lit(-1))))
+                .alias("_p")) \
+        .where(F.col("_p") >= 0) \
+        .select(F.substring("_t", F.col("_p") + 1, F.col("_n")).alias("gram"), "_n")
+    counts = grams.groupBy("gram", "_n").agg(F.count(F.lit(1)).alias("c")).persist()
+    total = counts.where(F.col("_n") == 1).agg(F.sum("c")).first()[0] or 1
+    cands = counts.where((F.col("_n") >= 2) & (F.col("c") >= min_count))
+    splits = cands.select("gram", "c", F.explode(F.sequence(F.lit(1), F.col("_n") - 1)).alias("_k")) \
+        .select("gram", "c", F.substring("gram", 1, F.col("_k")).alias("_l"),
+                F.expr("substring(gram, _k + 1)").alias("_r"))
+    left = counts.select(F.col("gram").alias("_l"), F.col("c").alias("_cl"))
+    right = counts.select(F.col("gram").alias("_r"), F.col("c").alias("_cr"))
+    pmi = F.log(F.col("c") * F.lit(float(total)) / (F.col("_cl") * F.col("_cr")))
+    scored = splits.join(left, "_l").join(right, "_r").groupBy("gram", "c").agg(F.min(pmi).alias("pmi"))
+    return scored.where(F.col("pmi") >= min_pmi).select(F.col("gram").alias("phrase"),
+                                                        F.col("c").alias("count"), "pmi")
+
+
+def long_findings(obs: DataFrame) -> DataFrame:
+    """(text): every long CJK finding (one row per observation), stripped for segmentation."""
+    norm = with_normalized(obs)
+    rows = norm.where(strings.contains_cjk("value") & ~F.col("is_number") &
+                      ~is_short_term(strings.underscore_whitespace("value")))
+    return rows.select(_long_text(F.col("value")).alias("text"))
+
+
 def segment_lexicon(obs: DataFrame, phrases: Sequence[str] = DEFAULT_PHRASES,
-                    min_rows: int = 2) -> DataFrame:
-    """(phrase): the caller's phrases plus short terms seen at least ``min_rows``
-    times, stripped of punctuation, two characters or longer."""
+                    min_rows: int = 2, discover: bool = True) -> DataFrame:
+    """(phrase): the caller's phrases, short terms seen at least ``min_rows``
+    times (stripped of punctuation), and, with ``discover``, cohesive
+    n-grams of the long findings; two characters or longer."""
     normalized = with_normalized(obs)
     seen = (normalized.where(is_short_term("value"))
             .select(strings.strip_punctuation(strings.underscore_whitespace("value")).alias("phrase"))
             .groupBy("phrase").count().where(F.col("count") >= min_rows).select("phrase"))
     given = obs.sparkSession.createDataFrame([(p,) for p in phrases], "phrase string")
-    both = seen.unionByName(given).distinct()
-    return both.where(F.char_length("phrase") >= 2)
+    both = seen.unionByName(given)
+    if discover:
+        both = both.unionByName(discovered_words(long_findings(obs), "text").select("phrase"))
+    return both.distinct().where(F.char_length("phrase") >= 2)
+
+
+def health_segment_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """(phrase, count, pmi): words discovered in the long findings."""
+    return discovered_words(long_findings(observations(spark, folder)), "text")
 
 
 def _long_text(value: F.Column) -> F.Column:

@@ -87,3 +87,24 @@ def test_format_fixed_three_places(spark, sf001):
     assert len(merged) == clean.value.notna().sum()
     assert merged.text.str.fullmatch(r"-?\d+\.\d{3}").all()
     assert ((merged.text.astype(float) - merged.value).abs() <= 0.0005 + 1e-9).all()
+
+
+def test_discovered_words_match_brute_force(spark):
+    import math
+    from collections import Counter
+    # Made-up findings for this test: repeated words with some noise.
+    texts = ["肝脏大小正常", "肝脏回声均匀", "回声均匀大小正常", "胆囊大小正常", "肝脏大小", "甲"] * 3
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.phrase: (r["count"], r.pmi) for r in
+           health.discovered_words(df, "text", max_n=3, min_count=3, min_pmi=0.5).collect()}
+    grams = Counter(t[i:i + n] for t in texts for n in range(1, 4) for i in range(len(t) - n + 1))
+    total = sum(c for g, c in grams.items() if len(g) == 1)
+    want = {}
+    for g, c in grams.items():
+        if len(g) >= 2 and c >= 3:
+            pmi = min(math.log(c * total / (grams[g[:k]] * grams[g[k:]])) for k in range(1, len(g)))
+            if pmi >= 0.5:
+                want[g] = (c, pmi)
+    assert set(got) == set(want)
+    for g, (c, pmi) in want.items():
+        assert got[g][0] == c and abs(got[g][1] - pmi) < 1e-9
