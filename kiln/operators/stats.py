@@ -9,6 +9,7 @@ within groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,12 +35,19 @@ def grouped_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     targets = (sizes.select(*by, F.explode(prob_array).alias("probability"), "_n")
                .withColumn("_h", F.col("probability") * (F.col("_n") - 1))
                .withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h")))
-    wanted = targets.groupBy(*by).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.array("_lo", "_hi")))).alias("_ranks"))
     # Each (value, count) row covers ranks [before, before + count); keep the
-    # rows that cover a wanted rank. ``wanted`` has one small row per group.
-    join_on = by if by else None
-    joined = ranked.join(wanted, join_on) if by else ranked.join(F.broadcast(wanted))
+    # rows that cover a wanted rank.
+    if by:
+        # One small row per group: the ranks its quantiles need.
+        wanted = targets.groupBy(*by).agg(
+            F.array_distinct(F.flatten(F.collect_list(F.array("_lo", "_hi")))).alias("_ranks"))
+        joined = ranked.join(wanted, by)
+    else:
+        # Without groups the needed ranks follow from the row count alone.
+        n = counts.agg(F.sum("_c")).first()[0] or 0
+        ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
+        joined = ranked.withColumn("_ranks", F.array(*[F.lit(int(r)).cast("long") for r in ranks])
+                                   if ranks else F.array().cast("array<long>"))
     covering = joined.select(
         *by, "_v", F.explode(F.filter("_ranks", lambda r: (r >= F.col("_before")) &
                                       (r < F.col("_before") + F.col("_c")))).alias("_rank"))
