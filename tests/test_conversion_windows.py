@@ -47,3 +47,45 @@ def test_history_rates_on_odd_rows(spark, odd):
     assert df.count() == df.select("instance_id").distinct().count()
     assert df.filter((F.col("item_posrate") < 0) | (F.col("item_posrate") > 1)).count() == 0
     assert_query_matches_sql(df, odd, conversion.HISTORY_RATES_SQL)
+
+
+def _brute_recency(rows, gap=900):
+    out = {}
+    by_key = {}
+    for k, t, e in rows:
+        by_key.setdefault(k, []).append((t, e))
+    for k, events in by_key.items():
+        events.sort()
+        first, prev, run = events[0][0], None, 0
+        for t, e in events:
+            run = run + 1 if prev is not None and t - prev <= gap else 1
+            out[e] = (t - first, 0 if prev is None else t - prev, run)
+            prev = t
+    return out
+
+
+def test_recency_worked_case_in_buckets(spark):
+    from kiln.operators.temporal import recency_features
+    df = spark.createDataFrame([(1, t, i) for i, t in enumerate([0, 600, 1500, 2401, 2401])], "k long, ts long, id long")
+    got = {r.id: (r.first_to_now, r.prev_to_now, r.recent_15minutes)
+           for r in recency_features(df, ["k"], "ts", "id", n_buckets=3).collect()}
+    assert [got[i] for i in range(5)] == [(0, 0, 1), (600, 600, 2), (1500, 900, 3), (2401, 901, 1), (2401, 0, 2)]
+
+
+def test_recency_buckets_match_brute_force(spark):
+    import random
+    from kiln.operators.temporal import recency_features
+    rng = random.Random(3)
+    rows, eid = [], 0
+    for k in range(6):
+        t = rng.randint(0, 5000)
+        for _ in range(rng.randint(1, 120) if k else 400):  # key 0 is a hot key
+            t += rng.choice([0, 10, 300, 900, 901, 2000, 5000])
+            rows.append((k, t, eid))
+            eid += 1
+    df = spark.createDataFrame(rows, "k long, ts long, id long")
+    want = _brute_recency(rows)
+    for buckets in (1, 7, 40):
+        got = {r.id: (r.first_to_now, r.prev_to_now, r.recent_15minutes)
+               for r in recency_features(df, ["k"], "ts", "id", n_buckets=buckets).collect()}
+        assert got == want, buckets
