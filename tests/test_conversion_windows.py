@@ -89,3 +89,21 @@ def test_recency_buckets_match_brute_force(spark):
         got = {r.id: (r.first_to_now, r.prev_to_now, r.recent_15minutes)
                for r in recency_features(df, ["k"], "ts", "id", n_buckets=buckets).collect()}
         assert got == want, buckets
+
+
+def test_lag_change_buckets_match_single_partition(spark):
+    import random
+    from kiln.operators.temporal import lag_change
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), rng.randint(0, 10_000), i, rng.choice([None, -1, 1, 2, 3]))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, ts long, id long, v int")
+    want = {}
+    for k in {r[0] for r in rows}:
+        prev = None
+        for _, t, i, v in sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])):
+            want[i] = 0 if prev is None or v is None or prev[0] is None else v - prev[0]
+            prev = (v,)
+    for buckets in (1, 9, 50):
+        got = {r.id: r.change for r in lag_change(df, ["k"], "v", ["ts", "id"], n_buckets=buckets).collect()}
+        assert got == want, buckets
