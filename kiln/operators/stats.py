@@ -163,30 +163,41 @@ def null_profile(df: DataFrame, table: str, minus_one_code: bool = True) -> Data
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair on pairwise complete rows.
 
-    (a, b, n, corr). corr is null with fewer than two rows or a constant side;
-    computed from centred sums with a safe divide, in a single aggregate.
+    (a, b, n, corr). corr is null with fewer than two rows or a constant side.
+    Each row contributes one small struct per column pair where both values
+    are present; an aggregate by pair (six sums, combined map-side) leaves
+    one row per pair, and the centred sums give the coefficient.
     """
     cols = list(columns)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.regr_count(ca, cb).alias(f"n_{tag}"), F.regr_sxy(ca, cb).alias(f"sxy_{tag}"),
-                     F.regr_sxx(ca, cb).alias(f"sxx_{tag}"), F.regr_syy(ca, cb).alias(f"syy_{tag}")]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    # Shifting each column by its mean keeps the sums well conditioned; the
+    # coefficient does not depend on the shift. One number per column.
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = {c: float(means[c]) if means[c] is not None else 0.0 for c in cols}
     structs = []
-    for a, b, tag in pairs:
-        corr = F.try_divide(F.col(f"sxy_{tag}"), F.sqrt(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}")))
-        corr = F.when((F.col(f"sxx_{tag}") > 0) & (F.col(f"syy_{tag}") > 0),
-                      F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr)))
-        n = F.col(f"n_{tag}").cast("long")
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.alias("n"), corr.alias("corr")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), n.alias("n"), corr.alias("corr")))
-    return wide.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+    for a, b in pairs:
+        ca = F.col(a).cast("double") - F.lit(shift[a])
+        cb = F.col(b).cast("double") - F.lit(shift[b])
+        structs.append(F.when(ca.isNotNull() & cb.isNotNull(), F.struct(
+            F.lit(a).alias("a"), F.lit(b).alias("b"), ca.alias("x"), cb.alias("y"))))
+    long = df.select(F.explode(F.array(*structs)).alias("_s")).where(F.col("_s").isNotNull()).select("_s.*")
+    sums = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"))
+    n = F.col("n").cast("double")
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    corr = F.when((cxx > 0) & (cyy > 0),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cxy, F.sqrt(cxx * cyy)))))
+    one = sums.select("a", "b", F.col("n").cast("long").alias("n"), corr.alias("corr"))
+    mirrored = one.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")
+    everything = df.sparkSession.createDataFrame(
+        [(a, b) for a in cols for b in cols], "a string, b string")
+    # Pairs with no complete row still get a row (n = 0, corr null).
+    return everything.join(one.unionByName(mirrored), ["a", "b"], "left").select(
+        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "corr")
 
 
 def ranked_by_abs_corr(corr: DataFrame, target: str, k: int = 3) -> DataFrame:
