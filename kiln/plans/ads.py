@@ -196,7 +196,7 @@ def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return binary_scores(z, "clk", "_z")
 
 
-# Reference SQL (DuckDB) -------------------------------------------------
+# Expected-result SQL (DuckDB) -------------------------------------------------
 
 AD_PRICE_DESCRIBE_SQL = """
 SELECT * FROM (

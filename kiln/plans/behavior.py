@@ -79,7 +79,7 @@ def string_basics(spark: SparkSession, folder: str) -> DataFrame:
                        n_chars("btag").cast("int").alias("n_chars"))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------
+# Expected-result SQL (DuckDB) ------------------------------------------------
 
 COHORT_THIN_SQL = """
 SELECT "user", time_stamp, btag, cate, brand FROM behavior_log

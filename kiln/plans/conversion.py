@@ -82,7 +82,7 @@ def item_price_level_change(spark: SparkSession, folder: str) -> DataFrame:
     return lag_change(log, ["item_id"], "item_price_level", [TS, KEY]).select(KEY, "change")
 
 
-# Reference SQL (DuckDB) for the trailing rates: pooled item and age-item rates
+# Expected-result SQL (DuckDB) for the trailing rates: pooled item and age-item rates
 # over the three previous days, rows on days without any history dropped.
 HISTORY_RATES_SQL = """
 WITH base AS (
@@ -105,7 +105,7 @@ SELECT k.instance_id, k.day,
 FROM kept k
 """
 
-# Reference SQL (DuckDB) for the recency features over the rows kept above.
+# Expected-result SQL (DuckDB) for the recency features over the rows kept above.
 RECENCY_SQL = """
 WITH base AS (
   SELECT DISTINCT instance_id, user_id, item_id, context_timestamp AS ts,
@@ -129,7 +129,7 @@ SELECT instance_id, first_to_now, prev_to_now, CAST(pos - run_start + 1 AS INTEG
 FROM runs
 """
 
-# Reference SQL (DuckDB) for the price-level change per item.
+# Expected-result SQL (DuckDB) for the price-level change per item.
 PRICE_LEVEL_CHANGE_SQL = """
 WITH base AS (SELECT DISTINCT instance_id, item_id, item_price_level, context_timestamp FROM conversion_log)
 SELECT instance_id, CAST(coalesce(item_price_level - lag(item_price_level) OVER (

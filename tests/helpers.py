@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or pandas."""
+"""Comparison helpers: Spark results against expected-result SQL in DuckDB, or pandas."""
 
 from __future__ import annotations
 
