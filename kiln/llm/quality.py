@@ -109,6 +109,19 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3000
     return QualityModel(weights[:, 0], slope, bias + slope * float(shift[0]))
 
 
+def _verdicts(texts: list[bytes], model: QualityModel, least_probability: float, least_words: int, most_repeated_percent: int) -> dict[str, np.ndarray]:
+    counts, chance = [], []
+    for a, b in pieces(texts):
+        words = split_words(texts[a:b])
+        counts.append(text_counts(texts[a:b], words))
+        chance.append(model.probability(text_features(words)))
+    columns = {name: np.concatenate([c[name] for c in counts]).astype(np.int64) for name in COUNTS}
+    failed = ((columns["n_words"] < least_words)
+              | (100 * columns["n_repeat_words"] > most_repeated_percent * columns["n_words"]))
+    probability = np.concatenate(chance)
+    return columns | {"base_failed": failed, "probability": probability, "kept": ~failed & (probability >= least_probability)}
+
+
 def judge_quality(docs: DataFrame, model: QualityModel, least_probability: float = 0.5,
                   least_words: int = 50, most_repeated_percent: int = 50) -> DataFrame:
     """One row per document: doc_id, the counts of ``text_counts``, base_failed,
@@ -119,23 +132,22 @@ def judge_quality(docs: DataFrame, model: QualityModel, least_probability: float
     base_failed, and good with a probability of ``least_probability`` or more.
     A null text counts as empty and fails. Repeated rows are judged each."""
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = as_bytes(batch["text"])
-        counts, chance = [], []
-        for a, b in pieces(texts):
-            words = split_words(texts[a:b])
-            counts.append(text_counts(texts[a:b], words))
-            chance.append(model.probability(text_features(words)))
-        columns = {name: np.concatenate([c[name] for c in counts]).astype(np.int64) for name in COUNTS}
-        failed = ((columns["n_words"] < least_words)
-                  | (100 * columns["n_repeat_words"] > most_repeated_percent * columns["n_words"]))
-        probability = np.concatenate(chance)
-        return pa.record_batch({"doc_id": batch["doc_id"]} | columns | {
-            "base_failed": failed, "probability": probability, "kept": ~failed & (probability >= least_probability)})
+        return pa.record_batch({"doc_id": batch["doc_id"]} | _verdicts(
+            as_bytes(batch["text"]), model, least_probability, least_words, most_repeated_percent))
 
     schema = f"doc_id long, {', '.join(f'{name} long' for name in COUNTS)}, base_failed boolean, probability double, kept boolean"
     return map_batches(docs.select("doc_id", "text"), judge, schema)
 
 
+def keep_good_documents(docs: DataFrame, model: QualityModel, least_probability: float = 0.5,
+                        least_words: int = 50, most_repeated_percent: int = 50) -> DataFrame:
+    """The rows of ``docs``, with all columns, that ``judge_quality`` keeps."""
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(_verdicts(as_bytes(batch["text"]), model, least_probability, least_words, most_repeated_percent)["kept"]))
+
+    return map_batches(docs, keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the fixed rules and a model of the quality labels."""
     docs = read_table(spark, folder, "documents")

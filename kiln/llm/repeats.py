@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.ngrams import Spans
 from kiln.llm.run_index import RunIndex
-from kiln.llm.tables import map_batches
+from kiln.llm.tables import as_bytes, map_batches
 from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import read_table
 
@@ -195,40 +195,56 @@ def repeated_strings(docs: DataFrame, most_kinds: int = 20_000) -> DataFrame:
     return compared.where("kinds = 0").select("doc_id", "start", "strings").union(matched)
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def _with_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_gone``: the start and number of its repeated strings."""
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    found = repeated_strings(docs.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
+    gone = found.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list(F.struct("start", "strings")).alias("_gone"))
+    return docs.withColumn("_key", key).join(gone, "_key", "left").drop("_key")
+
+
+def _removed_bytes(size: int, gone: pa.StructScalar) -> np.ndarray:
+    """Which of a text's bytes lie in repeated strings."""
+    if not gone.is_valid:
+        return np.zeros(size, bool)
+    start, strings = (gone.values.field(name).to_numpy() for name in ("start", "strings"))
+    change = np.bincount(start, minlength=size + 1) - np.bincount(start + strings - 1 + LENGTH, minlength=size + 1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def measure_repeats(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_bytes, n_removed,
-    n_spans (removed runs) and kept_sha256 (of the remaining bytes, joined); with
-    ``with_text`` also the remaining text, without characters cut in two.
+    n_spans (removed runs) and kept_sha256 (of the remaining bytes, joined).
 
     A null text counts as empty. Rows that share a doc_id must share their text,
     and all get the same result; a row without doc_id is known by its text."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
-    gone = repeated_strings(keyed).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("gone")).withColumnRenamed("doc_id", "key")
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text, gone in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["gone"]):
-            data = np.frombuffer(text, np.uint8)
-            if gone.is_valid:
-                parts = gone.values
-                start, strings = parts.field("start").to_numpy(), parts.field("strings").to_numpy()
-                change = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + strings - 1 + LENGTH, minlength=len(data) + 1)
-                removed = np.cumsum(change[:-1]) > 0
-                text = data[~removed].tobytes()
-                rows.append((len(data), int(removed.sum()), int(np.count_nonzero(np.diff(removed, prepend=False) & removed)), text))
-            else:
-                rows.append((len(data), 0, 0, text))
-        size, removed, spans, kept = zip(*rows)
-        out = {"doc_id": batch["doc_id"], "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
-               "n_spans": pa.array(spans, pa.int64()), "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]}
-        return pa.record_batch(out | ({"text": [k.decode("utf-8", "ignore") for k in kept]} if with_text else {}))
-
-    joined = texts.join(gone, F.coalesce(texts["doc_id"], F.xxhash64(texts["text"])) == gone["key"], "left").select("doc_id", "text", "gone")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
-    return map_batches(joined, cut, schema)
+        for text, gone in zip(as_bytes(batch["text"]), batch["_gone"]):
+            removed = _removed_bytes(len(text), gone)
+            kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
+            rows.append((len(text), int(removed.sum()), int((np.diff(removed, prepend=False) & removed).sum()), hashlib.sha256(kept).hexdigest()))
+        size, removed, spans, digest = zip(*rows)
+        return pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+                                "n_spans": pa.array(spans, pa.int64()), "kept_sha256": pa.array(digest, pa.string())})
+
+    return map_batches(_with_repeats(docs.select("doc_id", "text")), measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with what ``measure_repeats`` counts taken out of text. A character
+    of which only a part goes is dropped as a whole; a null text stays null."""
+    names = docs.columns
+
+    def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [None if text is None else np.frombuffer(text, np.uint8)[~_removed_bytes(len(text), gone)].tobytes().decode("utf-8", "ignore")
+                 for text, gone in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["_gone"])]
+        columns = {name: batch[name] for name in names}
+        return pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
+
+    return map_batches(_with_repeats(docs), remove, docs.schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when repeated passages of 100 bytes are removed."""
-    return remove_repeats(read_table(spark, folder, "documents"))
+    return measure_repeats(read_table(spark, folder, "documents"))
