@@ -78,15 +78,19 @@ def _joined(parts: list[_Columns]) -> _Columns:
     return {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
 
 
-def _is_later(rows: _Columns, *keys: str) -> np.ndarray:
-    """Whether a row with the same keys lies further up."""
+def _seen_before(rows: _Columns, *keys: str) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a row with the same keys has an earlier place; and whether it has
+    the very place of the first, as the copies of a repeated document do."""
     order = np.lexsort((rows["start"], rows["doc_id"], *(rows[k] for k in keys)))
-    same = np.ones(len(order), bool)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
     for key in keys:
-        same &= np.concatenate([[False], rows[key][order][1:] == rows[key][order][:-1]])
-    out = np.empty(len(order), bool)
-    out[order] = same
-    return out
+        new[1:] |= rows[key][order][1:] != rows[key][order][:-1]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    twin = (rows["doc_id"][order] == rows["doc_id"][first]) & (rows["start"][order] == rows["start"][first]) & ~new
+    earlier, twins = np.empty((2, len(order)), bool)
+    earlier[order], twins[order] = ~new & ~twin, twin
+    return earlier, twins
 
 
 def _batch(rows: _Columns, keep: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
@@ -99,7 +103,8 @@ def _find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     def flush() -> pa.RecordBatch:
         rows = _joined(parts)
-        return _batch(rows, np.ones(len(rows["start"]), bool), gone=_is_later(rows, "anchor", "digest"))
+        gone, twins = _seen_before(rows, "anchor", "digest")
+        return _batch(rows, ~twins, gone=gone)
 
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
@@ -123,9 +128,10 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     gone = rows.pop("gone").astype(bool)
     left = np.flatnonzero(~gone)
     own = {name: values[left] for name, values in rows.items()}
-    gone[left] = _is_later(own, "anchor", "digest")
+    twins = np.zeros(len(gone), bool)
+    gone[left], twins[left] = _seen_before(own, "anchor", "digest")
     kinds = np.zeros(len(gone), np.int64)
-    first = np.flatnonzero(~gone)
+    first = np.flatnonzero(~gone & ~twins)
     _, which, count = np.unique(rows["anchor"][first], return_inverse=True, return_counts=True)
     kinds[first] = count[which]
     del rows["digest"]
@@ -168,6 +174,7 @@ def _match_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = by_anchor[begin:end]
         begin = end
         rows = rows[np.lexsort((start[rows], doc_id[rows]))]
+        rows = rows[(np.diff(doc_id[rows], prepend=doc_id[rows[0]] - 1) != 0) | (np.diff(start[rows], prepend=-1) != 0)]
         own = strings[rows].tolist()
         index = RunIndex(own, LENGTH + LENGTH - GRAM)
         length, place = index.matching_statistics(own)

@@ -131,11 +131,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
              .withColumn("breaks", ~F.col("next").eqNullSafe(F.lead("start").over(in_file)))
              .withColumn("run", F.sum(F.col("breaks").cast("int")).over(in_file) - F.col("breaks").cast("int")))
     index = materialize(spark, index, "archive-index")
-    candidates = index.join(_reached_runs(spark, index), ["archive", "run"], "left").withColumn("true", F.coalesce(F.col("start") >= F.col("entry"), F.lit(False)))
-    records = candidates.where("true")
+    candidates = index.join(_reached_runs(spark, index), ["archive", "run"], "left").withColumn("is_record", F.coalesce(F.col("start") >= F.col("entry"), F.lit(False)))
+    records = candidates.where("is_record")
 
     # Payloads that hold an opening lie in several pieces: put those together again.
-    owner = F.last(F.when(F.col("true"), F.struct("start", "length", "digest")), ignorenulls=True).over(in_file)
+    owner = F.last(F.when(F.col("is_record"), F.struct("start", "length", "digest")), ignorenulls=True).over(in_file)
     split = (candidates.withColumn("owner", owner).where("owner.length is not null and owner.digest is null")
              .select("archive", "block", "place", F.col("owner.start").alias("start"), F.col("owner.length").alias("length")))
     split = materialize(spark, split, "split-records")
