@@ -184,12 +184,13 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = long.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"))
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varied"))
     n = F.col("n").cast("double")
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    corr = F.when((cxx > 0) & (cyy > 0),
+    corr = F.when(F.col("varied") & (cxx > 0) & (cyy > 0),
                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cxy, F.sqrt(cxx * cyy)))))
     one = sums.select("a", "b", F.col("n").cast("long").alias("n"), corr.alias("corr"))
     mirrored = one.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")

@@ -18,7 +18,7 @@ from kiln.operators import stats
 from kiln.operators.encoding import quantile_bin_codes
 from kiln.operators.ordering import dense_codes, with_position
 from kiln.operators.sampling import hash_split
-from kiln.plans.conversion import KEY, LABEL, TS, load_conversion_log, prepared_log
+from kiln.plans.conversion import KEY, LABEL, TS, load_conversion_log
 from kiln.sources.tables import ORDER_COL, read_table
 from kiln.session import output_dir
 
@@ -218,70 +218,39 @@ def calendar_ops(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- token samples
 
-# Columns written as name=value tokens, in order.
-TOKEN_COLUMNS = ["item_id", "item_brand_id", "item_city_id", "item_price_level", "item_sales_level",
-                 "item_collected_level", "item_pv_level", "user_id", "user_gender_id", "user_age_level",
-                 "user_occupation_id", "user_star_level", "context_page_id"]
-# Item columns crossed with the user's gender, as (token name, column).
-GENDER_CROSSES = [("item", "item_id"), ("brand", "item_brand_id"), ("shop", "shop_id"),
-                  ("sales", "item_sales_level"), ("price", "item_price_level"),
-                  ("collected", "item_collected_level"), ("pv", "item_pv_level"), ("delivery", "delivery_bin")]
-SHOP_COLUMNS = ["shop_id", "shop_review_num_level", "shop_review_positive_rate", "shop_star_level",
-                "shop_score_service", "shop_score_delivery", "shop_score_description"]
-
-
-def _tok(name: str, value) -> F.Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.concat(F.lit(name + "="), F.coalesce(v.cast("string"), F.lit("")))
-
-
-def token_sample_lines(prepared: DataFrame) -> DataFrame:
-    """(instance_id, label, line): tab-separated '5', five metadata fields, label, tokens."""
-    long = prepared.select(KEY, F.col("shop_score_delivery").cast("double").alias("value"))
-    long = long.withColumn("column", F.lit("delivery")).withColumn(
-        "value", F.when(F.col("value") == -1, None).otherwise(F.col("value")))
-    bins = quantile_bin_codes(long, "value", ["column"], [i / 10 for i in range(11)]) \
-        .select(KEY, F.col("code").alias("delivery_bin"))
-    df = prepared.join(bins, KEY)
-    hour = dates.epoch_hour(TS)
-    cats = lists.split_list("item_category_list", drop_empty=False)
-    props = lists.split_list("item_property_list", drop_empty=False)
-    meta = F.array(_tok("uid", KEY), _tok("date", F.date_format(dates.epoch_date(TS), "yyyy-MM-dd")),
-                   _tok("user_id", "user_id"), _tok("instance_id", KEY), _tok("context_timestamp", TS))
-    cat_tokens = F.flatten(F.transform(cats, lambda c: F.array(
-        F.concat(F.lit("item_category="), c),
-        F.concat(F.lit("item_category#context_hour="), c, F.lit("#"), hour.cast("string")))))
-    prop_tokens = F.concat(F.transform(props, lambda p: F.concat(F.lit("item_property="), p)),
-                           F.array(_tok("item_property_len", F.size(props))))
-    crosses = F.array(*[F.concat(F.lit(f"gender#{n}="), F.col("user_gender_id").cast("string"), F.lit("#"),
-                                 F.coalesce(F.col(c).cast("string"), F.lit(""))) for n, c in GENDER_CROSSES])
-    pred = F.concat(
-        F.transform(lists.predicted_properties("predict_category_property"),
-                    lambda p: F.concat(F.lit("predict_prop="), p)),
-        F.transform(lists.predicted_categories("predict_category_property"),
-                    lambda c: F.concat(F.lit("predict_cate="), c)))
-    matches = F.array(
-        _tok("search_category_corr", lists.match_position("item_category_list", "predict_category_property")),
-        _tok("search_property_corr", lists.overlap_count("predict_category_property", "item_property_list")))
-    tail = F.array(*[_tok(c, c) for c in SHOP_COLUMNS],
-                   _tok("item_posrate", "item_posrate"), _tok("age_item_posrate", "age_item_posrate"),
-                   _tok("recent_15minutes", "recent_15minutes"), _tok("context_hour", hour))
-    tokens = F.concat(F.array(_tok("item_id", "item_id")), cat_tokens, prop_tokens,
-                      F.array(*[_tok(c, c) for c in TOKEN_COLUMNS[1:]]), crosses, pred, matches, tail)
-    line = F.concat_ws("\t", F.lit("5"), F.array_join(meta, "\t"), F.col(LABEL).cast("string"),
-                       F.array_join(tokens, "\t"))
-    return df.select(KEY, F.col(LABEL).alias("label"), line.alias("line"))
+# Pairs of columns of which the combination can tell more than each: what shoppers
+# of a standing pay, how deep an age group browses, and what an occupation buys.
+TOKEN_CROSSES = [("user_star_level", "item_price_level"), ("user_age_level", "context_page_id"),
+                 ("user_occupation_id", "item_sales_level")]
+
+
+def token_sample_lines(log: DataFrame, crosses: Sequence[tuple[str, str]] = TOKEN_CROSSES) -> DataFrame:
+    """(instance_id, label, line): one tab-separated sample a row.
+
+    A line has the instance, the UTC day, the label and then tokens ``name=value``:
+    every whole-number column but keys and time, the hour, ``crosses`` as
+    ``a*b=x*y``, and each category (by its depth), property and predicted category.
+    Missing values, -1 in the log, give no token."""
+    skipped = {KEY, LABEL, TS, "context_id", ORDER_COL}
+    columns = [name for name, kind in log.dtypes if kind in ("int", "bigint") and name not in skipped]
+    text = lambda name: F.when(F.col(name) != -1, F.col(name).cast("string"))
+    named = lambda name, value: F.concat(F.lit(f"{name}="), value)
+    single = [named(c, text(c)) for c in columns] + [named("hour", dates.epoch_hour(TS).cast("string"))]
+    crossed = [named(f"{a}*{b}", F.concat(text(a), F.lit("*"), text(b))) for a, b in crosses]
+    path = F.transform(lists.split_list("item_category_list"), lambda c, i: F.concat(F.lit("category"), i.cast("string"), F.lit("="), c))
+    properties = F.transform(lists.split_list("item_property_list"), lambda p: named("property", p))
+    predicted = F.transform(lists.predicted_categories("predict_category_property"), lambda c: named("predicted", c))
+    tokens = F.array_compact(F.concat(F.array(*single, *crossed), path, properties, predicted))
+    head = [F.col(KEY).cast("string"), F.date_format(dates.epoch_date(TS), "yyyy-MM-dd"), F.col(LABEL).cast("string")]
+    return log.select(KEY, F.col(LABEL).alias("label"), F.concat_ws("\t", *head, tokens).alias("line"))
 
 
 def conversion_token_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Write tab-separated token samples of the prepared log; return them."""
-    lines = token_sample_lines(prepared_log(spark, folder))
+    """Write the log's token samples as text and return them as read back."""
     path = output_dir(spark, "conversion_token_samples")
-    lines.select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
-    back = spark.read.text(path)
-    fields = F.split("value", "\t")
-    return back.select(F.substring_index(F.element_at(fields, 5), "=", -1).cast("long").alias(KEY),
-                       F.element_at(fields, 7).cast("int").alias("label"), F.col("value").alias("line"))
+    token_sample_lines(_log(spark, folder)).select("line").write.mode("errorifexists").text(path)
+    fields = F.split("value", "\t", 4)
+    return spark.read.text(path).select(fields[0].cast("long").alias(KEY), fields[2].cast("int").alias("label"), F.col("value").alias("line"))
 
 
 # ---------------------------------------------------------------- assembled slots

@@ -35,11 +35,6 @@ SHORT_TERM_CHARS = 12
 NOT_PREFIX = "未"
 NOT_TERM_CHARS = 24
 
-# Phrases that segmentation keeps whole by default: findings such as "no
-# obvious abnormality found", "negative", "positive", "not detected", "normal".
-DEFAULT_PHRASES = ["未发现明显异常", "未发现异常", "未见异常", "未见明显异常", "未检出明显异常",
-                   "未检出异常", "阴性", "阳性", "未检出", "正常"]
-
 # Rare categorical values: fewer rows than this lose their indicator.
 MIN_COVER = 20
 
@@ -184,7 +179,7 @@ def long_findings(obs: DataFrame) -> DataFrame:
     return rows.select(_long_text(F.col("value")).alias("text"))
 
 
-def segment_lexicon(obs: DataFrame, phrases: Sequence[str] = DEFAULT_PHRASES,
+def segment_lexicon(obs: DataFrame, phrases: Sequence[str] = (),
                     min_rows: int = 2, discover: bool = True) -> DataFrame:
     """(phrase): the caller's phrases, short terms seen at least ``min_rows``
     times (stripped of punctuation), and, with ``discover``, cohesive
@@ -283,7 +278,7 @@ def number_token_text(x: F.Column) -> F.Column:
 
 
 def health_segment_corpus(spark: SparkSession, folder: str,
-                          phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
+                          phrases: Sequence[str] = ()) -> DataFrame:
     """(text, words, n_words): every distinct long CJK finding, stripped and segmented."""
     obs = observations(spark, folder)
     norm = with_normalized(obs)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.dates import epoch_date
 from kiln.session import checkpoint_dir, output_dir
+from kiln.sources.files import is_folder
 from kiln.sources.tables import table_path
 
 IMPRESSION_SCHEMA = "user bigint, time_stamp bigint, adgroup_id bigint, pid string, nonclk int, clk int"
@@ -31,14 +32,15 @@ def folder_stream(spark: SparkSession, path: str, schema: str, max_files: int |
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """A file stream of table ``name``: its folder, filtered to the table's files
-    (``name.parquet``, or files inside a ``name.parquet`` folder)."""
-    import os
+def table_stream(spark: SparkSession, folder: str, name: str, schema: str, batch_bytes: int = 16 << 30) -> DataFrame:
+    """A file stream of table ``name``: the file ``name.parquet`` or all files in a
+    folder of that name, in any store that Spark reads. Each micro-batch takes
+    files of about ``batch_bytes``."""
     path = table_path(folder, name)
-    if os.path.isdir(path):
-        return spark.readStream.schema(schema).parquet(path)
-    return spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path)).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(folder)
 
 
 def _batch_writer(out: str):

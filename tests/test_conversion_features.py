@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,12 +74,16 @@ def test_distinct_first_seen_ranks(spark, sf001):
     assert (got.sort_values("first_row")["rank"].values == range(len(got))).all()
 
 
-def test_token_samples_fields(spark, sf001):
-    out = cf.conversion_token_samples(spark, sf001)
-    r = out.first()
-    fields = r.line.split("\t")
-    assert fields[0] == "5" and fields[4] == f"instance_id={r.instance_id}" and fields[6] == str(r.label)
-    assert any(f.startswith("gender#delivery=") for f in fields)
+def test_token_samples_hold_known_values(spark, sf001):
+    log = {r.instance_id: r for r in spark.read.parquet(f"{sf001}/conversion_log.parquet").collect()}
+    samples = cf.conversion_token_samples(spark, sf001).collect()
+    assert {r.instance_id for r in samples} == set(log)
+    for r in samples[:200]:
+        row, (key, day, label, *tokens) = log[r.instance_id], r.line.split("\t")
+        assert (int(key), int(label), r.label) == (row.instance_id, row.is_trade, row.is_trade)
+        assert day == pd.Timestamp(row.context_timestamp, unit="s").strftime("%Y-%m-%d")
+        assert (f"item_brand_id={row.item_brand_id}" in tokens) == (row.item_brand_id != -1)
+        assert [t for t in tokens if t.startswith("property=")] == [f"property={p}" for p in row.item_property_list.split(";") if p]
 
 
 def test_assemble_features_slots(spark, sf001):
