@@ -4,8 +4,11 @@ import pandas as pd
 
 from kiln.ml.label_rates import rate_columns, with_label_rates
 from kiln.operators import stats
+from kiln.plans import click
 from kiln.sources.delimited import read_delimited, write_delimited
+from kiln.sources.libsvm import check_samples
 from kiln.streaming.logs import table_stream
+from tests.helpers import assert_query_matches_sql
 
 
 def test_constant_on_shared_rows_has_no_correlation(spark):
@@ -44,3 +47,15 @@ def test_label_rates_use_rare_ids_but_never_the_tested_fold(spark):
     rare = rates(spark, rows + [(90, 1.0, 1, [7]), (91, 1.0, 2, [7]), (93, 0.0, 3, [])])
     assert rare.loc[90, "mean_3"] > 0.1  # known from row 91 alone
     assert rare.loc[93, "ids"] == 0
+
+
+def test_sample_lines_are_cleaned_or_set_apart(spark):
+    cases = {'1 qid:5 1:2.5 "2:nan"': (None, 1.0, 5, [1, 2], [2.5, 0.0]), " -1e2\t3:.5 ": (None, -100.0, None, [3], [0.5]), "7": (None, 7.0, None, [], []),
+             "": ("label",), "x qid:y": ("label",), "1 qid:1.5 1:2": ("qid",), "1 1:2 qid:3": ("pair",), "1 99999999999999999999:1": ("pair",), "1 1:2:3": ("pair",)}
+    found = check_samples(spark.createDataFrame([(c,) for c in cases], "value string")).drop("cleaned").collect()
+    assert {r.line: tuple(r)[1:] for r in found} == {c: want + (None,) * (5 - len(want)) for c, want in cases.items()}
+
+
+def test_interest_click_rates(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_query_matches_sql(click.interest_click_rates(spark, folder), folder, click.INTEREST_CLICK_RATES_SQL)
