@@ -30,6 +30,12 @@ def write_file(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate data. Only for folders that the caller wrote itself."""
+    system, located = _located(spark, path)
+    system.delete(located, True)
+
+
 def share_with_tasks(spark: SparkSession, path: str) -> str:
     """Have Spark copy a file to every executor. Tasks open the copy at
     ``pyspark.SparkFiles.get(name)``, where name is what this returns."""
