@@ -9,27 +9,34 @@ the shuffle carries k*k numbers per task, independent of the row count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _exploded(df: DataFrame, vector: str, key: str = "_row") -> DataFrame:
-    return df.select(F.monotonically_increasing_id().alias(key),
-                     F.posexplode(F.col(vector)).alias("_k", "_v"))
-
-
 def gram_matrix(df: DataFrame, vector: str) -> DataFrame:
     """(i, j, value) of A^T A for the array column ``vector`` (rows of A).
 
-    Each row is expanded to its outer product inside the task and reduced by
-    (i, j) with map-side partial aggregation.
+    Each task multiplies its rows batch by batch and hands on one k x k sum. Null
+    vectors take no part; null elements count as 0.
     """
-    pairs = df.select(F.col(vector).alias("_e")).select(
-        F.posexplode("_e").alias("i", "_vi"), "_e").select(
-        "i", "_vi", F.posexplode("_e").alias("j", "_vj"))
-    return pairs.groupBy("i", "j").agg(
-        F.sum(F.col("_vi").cast("double") * F.col("_vj").cast("double")).alias("value")) \
-        .select(F.col("i").cast("int"), F.col("j").cast("int"), "value")
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            rows = batch["e"]
+            for k, same in rows.groupby(rows.map(len)):
+                a = np.stack(same.to_numpy())
+                sums[k] = sums.get(k, 0.0) + a.T @ a
+        for k, total in sums.items():
+            i, j = np.indices((k, k))
+            yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "value": total.ravel()})
+
+    elements = F.transform(vector, lambda x: F.coalesce(x.cast("double"), F.lit(0.0)))
+    parts = df.where(F.size(vector) > 0).select(elements.alias("e")).mapInPandas(multiply, "i int, j int, value double")
+    return parts.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
 def coordinate_product(a: DataFrame, b: DataFrame, trans_a: bool = False, trans_b: bool = False) -> DataFrame:
