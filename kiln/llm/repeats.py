@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.ngrams import Spans
 from kiln.llm.run_index import RunIndex
-from kiln.llm.tables import as_bytes, map_batches
+from kiln.llm.tables import as_bytes, joined_rows, map_batches, spare_name
 from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import read_table
 
@@ -160,8 +160,8 @@ def _cut_contexts(most_kinds: int):
 
 def _match_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a partition by anchor: the strings that have an earlier place."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    table = joined_rows(batches)
+    if table is None:
         return
     anchor, doc_id, start = (table[name].to_numpy() for name in ("anchor", "doc_id", "start"))
     strings = np.array(table["string"].to_pylist() + [None], object)[:-1]
@@ -202,12 +202,12 @@ def repeated_strings(docs: DataFrame, most_kinds: int = 20_000) -> DataFrame:
     return compared.where("kinds = 0").select("doc_id", "start", "strings").union(matched)
 
 
-def _with_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_gone``: the start and number of its repeated strings."""
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    found = repeated_strings(docs.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
-    gone = found.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list(F.struct("start", "strings")).alias("_gone"))
-    return docs.withColumn("_key", key).join(gone, "_key", "left").drop("_key")
+def _with_repeats(docs: DataFrame, gone: str) -> DataFrame:
+    """``docs`` with a column ``gone``: the start and number of its repeated strings."""
+    id_or_hash, key = F.coalesce("doc_id", F.xxhash64("text")), spare_name(docs, "_key")
+    found = repeated_strings(docs.select(id_or_hash.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
+    strings = found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("start", "strings")).alias(gone))
+    return docs.withColumn(key, id_or_hash).join(strings, key, "left").drop(key)
 
 
 def _removed_bytes(size: int, gone: pa.StructScalar) -> np.ndarray:
@@ -235,21 +235,21 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
         return pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                                 "n_spans": pa.array(spans, pa.int64()), "kept_sha256": pa.array(digest, pa.string())})
 
-    return map_batches(_with_repeats(docs.select("doc_id", "text")), measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return map_batches(_with_repeats(docs.select("doc_id", "text"), "_gone"), measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with what ``measure_repeats`` counts taken out of text. A character
     of which only a part goes is dropped as a whole; a null text stays null."""
-    names = docs.columns
+    names, gone_name = docs.columns, spare_name(docs, "_gone")
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [None if text is None else np.frombuffer(text, np.uint8)[~_removed_bytes(len(text), gone)].tobytes().decode("utf-8", "ignore")
-                 for text, gone in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["_gone"])]
+                 for text, gone in zip(batch["text"].cast(pa.binary()).to_pylist(), batch[gone_name])]
         columns = {name: batch[name] for name in names}
         return pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
 
-    return map_batches(_with_repeats(docs), remove, docs.schema)
+    return map_batches(_with_repeats(docs, gone_name), remove, docs.schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

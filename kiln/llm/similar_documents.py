@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.components import connected_components
 from kiln.llm.ngrams import mix, split_words, word_windows
-from kiln.llm.tables import as_bytes, broadcast_if_small, map_batches, pieces
+from kiln.llm.tables import as_bytes, broadcast_if_small, joined_rows, map_batches, pieces
 from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import read_table
 
@@ -86,8 +86,8 @@ def _signatures(words: int):
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a partition by key: rows of keys that several groups have, the number of
     those groups, and the row's block among them."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    table = joined_rows(batches)
+    if table is None:
         return
     key, node = table["key"].to_numpy(), table["node"].to_numpy()
     order = np.argsort(key)
@@ -108,8 +108,8 @@ def _similar_bitmaps(percent: int):
         return bitmap
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        table = joined_rows(batches)
+        if table is None:
             return
         table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending"), ("n_shingles", "ascending"), ("node", "ascending")])
         key, low, high, node, size, component, block = (table[c].to_numpy() for c in ("key", "low", "high", "node", "n_shingles", "component", "block"))

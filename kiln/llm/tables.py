@@ -24,11 +24,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all
+    columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a text column; null gives empty bytes."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def joined_rows(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    """All rows of a partition, or None if there are none."""
+    table = pa.Table.from_batches(found) if (found := list(batches)) else None
+    return table if table is not None and table.num_rows else None
+
+
 def pieces(texts: list[bytes], max_bytes: int = 1 << 20, max_texts: int = 512) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into ranges of about ``max_bytes``, so that working
     arrays stay small whatever the size of an Arrow batch. A text is never cut."""
