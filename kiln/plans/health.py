@@ -11,20 +11,25 @@ term or person and pre-aggregated before its shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions import strings, values
 from kiln.ml.metrics import regression_scores
-from kiln.operators.ordering import first_appearance_ids
+from kiln.operators.ordering import first_appearance_ids, with_position
 from kiln.operators.stats import clip_col, grouped_quantiles
 from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import ORDER_COL, read_table
 
 RESULTS = "exam_results"
 TARGETS = "exam_targets"
+WORDS = "finding_words"
 TARGET_COLUMNS = ["systolic", "diastolic", "triglyceride", "hdl", "ldl"]
 
 NUMERICAL, CATEGORICAL, MIX = "Numerical", "Categorical", "Mix"
@@ -35,6 +40,9 @@ SHORT_TERM_CHARS = 12
 NOT_PREFIX = "未"
 NOT_TERM_CHARS = 24
 
+# Cost of a character in words that must stay whole: below that of any others together.
+WHOLE = -1e6
+
 # Rare categorical values: fewer rows than this lose their indicator.
 MIN_COVER = 20
 
@@ -113,10 +121,9 @@ def health_categorical_dictionary(spark: SparkSession, folder: str,
     first appearance in file order; ranges are fixed before rare values go.
     """
     obs = with_normalized(observations(spark, folder, with_order=True))
-    kinds = attribute_kinds(observations(spark, folder))
+    kinds = materialize(spark, attribute_kinds(observations(spark, folder)), "health_attribute_kinds")
     categorical = kinds.where(F.col("kind") == CATEGORICAL).select("table_id")
-    # One row per attribute: the kind table is bounded by the attribute count.
-    cat_obs = obs.join(F.broadcast(categorical), "table_id")
+    cat_obs = obs.join(categorical, "table_id")
     ids = first_appearance_ids(cat_obs, "value", ORDER_COL, by=["table_id"], out="local_id",
                                count_col="cover")
     starts = family_starts(ids.groupBy("table_id").agg(F.max("local_id").alias("size")), "table_id")
@@ -138,7 +145,19 @@ def family_starts(sizes: DataFrame, family: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tokens
 
-def discovered_words(texts: DataFrame, text: str, max_n: int = 4, min_count: int = 5,
+def character_runs(df: DataFrame, text: str, shortest: int, longest: int, *keep: str) -> DataFrame:
+    """(``keep``..., length, place, run): every run of ``shortest`` to ``longest``
+    characters of ``text``, with its place from 0. Each text is cut into characters
+    once, and rows carry ``keep`` but not the text."""
+    chars = F.regexp_extract_all(F.col(text), F.lit("(?s)."), F.lit(0))
+    sized = df.select(*keep, chars.alias("_chars"), F.explode(F.sequence(F.lit(shortest), F.lit(longest))).alias("length")) \
+        .where(F.size("_chars") >= F.col("length"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("_chars") - F.col("length") + 1),
+                       lambda place: F.array_join(F.slice("_chars", place, F.col("length")), ""))
+    return sized.select(*keep, "length", F.posexplode(runs).alias("place", "run"))
+
+
+def discovered_words(texts: DataFrame, text: str, max_n: int = 8, min_count: int = 5,
                      min_pmi: float = 2.0) -> DataFrame:
     """(phrase, count, pmi): character n-grams (2..max_n) of ``texts`` that
     are frequent and cohesive.
@@ -150,14 +169,9 @@ def discovered_words(texts: DataFrame, text: str, max_n: int = 4, min_count: int
     explains it as two independent parts. Sub-gram counts are joined on the
     gram text, never broadcast.
     """
-    chars = texts.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull())
-    n_chars = F.char_length("_t")
-    grams = chars.select("_t", F.explode(F.sequence(F.lit(1), F.lit(max_n))).alias("_n")) \
-        .select("_t", "_n", F.explode(F.sequence(F.lit(0), F.greatest(n_chars - F.col("_n"), F.lit(-1))))
-                .alias("_p")) \
-        .where(F.col("_p") >= 0) \
-        .select(F.substring("_t", F.col("_p") + 1, F.col("_n")).alias("gram"), "_n")
-    counts = grams.groupBy("gram", "_n").agg(F.count(F.lit(1)).alias("c")).persist()
+    counts = character_runs(texts, text, 1, max_n).groupBy(F.col("run").alias("gram"), F.col("length").alias("_n")) \
+        .agg(F.count(F.lit(1)).alias("c"))
+    counts = materialize(texts.sparkSession, counts, "character_runs")
     total = counts.where(F.col("_n") == 1).agg(F.sum("c")).first()[0] or 1
     cands = counts.where((F.col("_n") >= 2) & (F.col("c") >= min_count))
     splits = cands.select("gram", "c", F.explode(F.sequence(F.lit(1), F.col("_n") - 1)).alias("_k")) \
@@ -179,66 +193,68 @@ def long_findings(obs: DataFrame) -> DataFrame:
     return rows.select(_long_text(F.col("value")).alias("text"))
 
 
-def segment_lexicon(obs: DataFrame, phrases: Sequence[str] = (),
-                    min_rows: int = 2, discover: bool = True) -> DataFrame:
-    """(phrase): the caller's phrases, short terms seen at least ``min_rows``
-    times (stripped of punctuation), and, with ``discover``, cohesive
-    n-grams of the long findings; two characters or longer."""
-    normalized = with_normalized(obs)
-    seen = (normalized.where(is_short_term("value"))
-            .select(strings.strip_punctuation(strings.underscore_whitespace("value")).alias("phrase"))
-            .groupBy("phrase").count().where(F.col("count") >= min_rows).select("phrase"))
-    given = obs.sparkSession.createDataFrame([(p,) for p in phrases], "phrase string")
-    both = seen.unionByName(given)
-    if discover:
-        both = both.unionByName(discovered_words(long_findings(obs), "text").select("phrase"))
-    return both.distinct().where(F.char_length("phrase") >= 2)
-
-
 def health_segment_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    """(phrase, count, pmi): words discovered in the long findings."""
+    """(phrase, count, pmi): words discovered in the long findings, to extend a word list with."""
     return discovered_words(long_findings(observations(spark, folder)), "text")
 
 
+def finding_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """(phrase): the word list for findings."""
+    return read_table(spark, folder, WORDS).select(F.col("word").alias("phrase"))
+
+
 def _long_text(value: F.Column) -> F.Column:
     """A long CJK finding with punctuation and white space removed."""
     return F.regexp_replace(strings.strip_punctuation(value), r"(?U)[\s_]+", "")
 
 
-def segment_texts(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """(text, words): forward maximum matching of each text against ``lexicon``.
-
-    At every position the longest lexicon phrase that starts there is taken;
-    otherwise a run of ASCII letters and digits, or one character. Matching
-    is a join of each text's candidate substrings with the lexicon, so the
-    lexicon is never held whole by one task; the walk over matches is a
-    higher-order ``aggregate`` per text, JVM-side.
-    """
-    max_len = lexicon.agg(F.max(F.char_length("phrase"))).first()[0] or 2
-    distinct = texts.select(F.col(text).alias("_t")).distinct().where(F.col("_t").isNotNull())
-    n = F.char_length("_t")
-    starts = distinct.select("_t", F.explode(F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))).alias("_p"))
-    spans = starts.select("_t", "_p", F.explode(F.sequence(F.lit(2), F.lit(max(max_len, 2)))).alias("_l"))
-    spans = spans.where(F.col("_p") + F.col("_l") <= n) \
-        .withColumn("phrase", F.substring("_t", F.col("_p") + 1, F.col("_l")))
-    hits = spans.join(lexicon, "phrase", "left_semi").groupBy("_t", "_p").agg(F.max("_l").alias("_l"))
-    # At most one entry per character of the text.
-    matches = hits.groupBy("_t").agg(F.map_from_entries(F.collect_list(F.struct("_p", "_l"))).alias("_m"))
-    step = distinct.join(matches, "_t", "left").select(
-        "_t", F.coalesce("_m", F.create_map().cast("map<int,int>")).alias("_m"))
-
-    def walk(acc, i):
-        take = F.coalesce(F.element_at(F.col("_m"), i), F.lit(0))
-        run = F.length(F.regexp_extract(F.substring(F.col("_t"), i + 1, 1 << 20), "^[A-Za-z0-9.]+", 0))
-        length = F.greatest(take, run, F.lit(1))
-        word = F.substring(F.col("_t"), i + 1, length)
-        return F.when(i == acc["next"], F.struct(
-            (i + length).alias("next"), F.concat(acc["words"], F.array(word)).alias("words"))
-        ).otherwise(acc)
-
-    init = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("words"))
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return step.select(F.col("_t").alias(text), F.aggregate(positions, init, walk)["words"].alias("words"))
+def likeliest_words(text: str, places: Iterable[tuple[int, int, float]], unseen: float) -> list[str]:
+    """Cut ``text`` into words of the least total cost. ``places`` are the words found
+    in it: place, length and cost. Other characters are words of cost ``unseen``, but
+    runs of ASCII letters and digits always stay whole."""
+    starting = defaultdict(list)
+    for place, length, cost in places:
+        starting[place].append((length, cost))
+    for run in re.finditer("[A-Za-z0-9.]+", text):
+        starting[run.start()].append((len(run[0]), WHOLE * len(run[0])))
+    least, back = [0.0] + [math.inf] * len(text), [0] * (len(text) + 1)
+    for place in range(len(text)):
+        for length, cost in [(1, unseen), *starting[place]]:
+            if least[place] + cost < least[place + length]:
+                least[place + length], back[place + length] = least[place] + cost, place
+    cuts = [len(text)]
+    while cuts[-1]:
+        cuts.append(back[cuts[-1]])
+    return [text[a:b] for b, a in zip(cuts, cuts[1:])][::-1]
+
+
+def segment_texts(texts: DataFrame, text: str, lexicon: DataFrame, phrases: Sequence[str] = ()) -> DataFrame:
+    """(text, words): each distinct text, cut into the likeliest words.
+
+    A word of ``lexicon`` (phrase) is as likely as it is frequent in ``texts``, so
+    that entries which only join the end of one word to the start of the next lose.
+    ``phrases`` are the caller's and always stay whole. Texts are joined with the
+    lexicon by their short runs of characters; it may be of any size."""
+    spark = texts.sparkSession
+    given = spark.createDataFrame([(p,) for p in phrases], "run string").withColumn("given", F.lit(True))
+    words = (lexicon.select(F.col("phrase").alias("run"), F.lit(False).alias("given")).union(given)
+             .where(F.char_length("run") >= 2).groupBy("run").agg(F.max("given").alias("given")))
+    longest = words.agg(F.max(F.char_length("run"))).first()[0] or 2
+    distinct = texts.select(F.col(text).alias("_text")).na.drop().distinct().withColumn("_id", F.md5("_text"))
+    found = materialize(spark, character_runs(distinct, "_text", 2, longest, "_id").join(words, "run"), "word_places")
+    counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    total = found.count() + 1
+    cost = F.when(F.col("given"), F.col("length") * F.lit(WHOLE)).otherwise(-F.log(F.col("n") / F.lit(float(total))))
+    # As many places as a text has room for.
+    places = found.join(counts, "run").groupBy("_id").agg(F.collect_list(F.struct("place", "length", cost.alias("cost"))).alias("_places"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["_text"].to_pylist(), batch["_places"].to_pylist())
+            cut_texts = [likeliest_words(t, [(p["place"], p["length"], p["cost"]) for p in found or ()], math.log(2 * total)) for t, found in rows]
+            yield pa.record_batch({text: batch["_text"], "words": pa.array(cut_texts, pa.list_(pa.string()))})
+
+    return distinct.join(places, "_id", "left").select("_text", "_places").mapInArrow(cut, f"`{text}` string, words array<string>")
 
 
 def value_tokens(obs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -285,14 +301,14 @@ def health_segment_corpus(spark: SparkSession, folder: str,
     long_rows = norm.where(strings.contains_cjk("value") &
                            ~is_short_term(strings.underscore_whitespace("value")) & ~F.col("is_number"))
     texts = long_rows.select(_long_text(F.col("value")).alias("text"))
-    segmented = segment_texts(texts, "text", segment_lexicon(obs, phrases))
+    segmented = segment_texts(texts, "text", finding_lexicon(spark, folder), phrases)
     return segmented.select("text", "words", F.size("words").alias("n_words"))
 
 
 def health_token_bags(spark: SparkSession, folder: str) -> DataFrame:
     """Every person's tokens in row order, long form (vid, row_number, word, token)."""
     obs = observations(spark, folder, with_order=True)
-    toks = value_tokens(obs, segment_lexicon(observations(spark, folder)))
+    toks = value_tokens(obs, finding_lexicon(spark, folder))
     return materialize(spark, toks, "health_token_bags").select("vid", "row_number", "word", "table_id", "token")
 
 
@@ -309,13 +325,15 @@ def fit_token_dictionary(tokens: DataFrame, kinds: DataFrame) -> DataFrame:
     2. Values are numbered by first appearance (row, then word order), and
     attributes take consecutive ranges in ascending table_id order.
     """
-    fam = tokens.join(F.broadcast(kinds.select("table_id", "kind")), "table_id")
+    fam = tokens.join(kinds.select("table_id", "kind"), "table_id")
     is_slot = (F.col("kind") == NUMERICAL) | ((F.col("kind") == MIX) & F.col("number").isNotNull())
     fam = fam.withColumn("_slot", is_slot)
-    texts = fam.where(~F.col("_slot")).withColumn(
-        "_pos", F.col("row_number") * F.lit(1 << 20) + F.col("word"))
-    ids = first_appearance_ids(texts, "token", "_pos", by=["table_id", "kind"], out="local_id",
-                               count_col="cover")
+    # Numbered by first row; of words that first appear in one row, by their place there.
+    firsts = fam.where(~F.col("_slot")).groupBy("table_id", "kind", "token").agg(
+        F.min(F.struct("row_number", "word")).alias("_first"), F.count(F.lit(1)).alias("cover"))
+    firsts = firsts.select("table_id", "kind", "token", "cover", "_first.row_number", "_first.word")
+    ids = with_position(firsts, ["row_number", "word"], by=["table_id", "kind"], out="local_id") \
+        .withColumn("local_id", F.col("local_id") + 1)
     ids = ids.withColumn("local_id", F.when(F.col("kind") == MIX, F.col("local_id") + 1)
                          .otherwise(F.col("local_id")))
     slots = fam.where(F.col("_slot")).groupBy("table_id", "kind").agg(F.count(F.lit(1)).alias("cover")) \
@@ -333,9 +351,9 @@ def fit_token_dictionary(tokens: DataFrame, kinds: DataFrame) -> DataFrame:
 
 def encode_tokens(tokens: DataFrame, dictionary: DataFrame, kinds: DataFrame) -> DataFrame:
     """(vid, pairs): sorted (id, value) pairs per person, first value of a repeated id kept."""
-    fam = tokens.join(F.broadcast(kinds.select("table_id", "kind")), "table_id")
+    fam = tokens.join(kinds.select("table_id", "kind"), "table_id")
     is_slot = (F.col("kind") == NUMERICAL) | ((F.col("kind") == MIX) & F.col("number").isNotNull())
-    pos = F.col("row_number") * F.lit(1 << 20) + F.col("word")
+    pos = F.struct("row_number", "word")
     slot_rows = fam.where(is_slot).join(
         dictionary.where(F.col("value").isNull()).select("table_id", "feature_id"), "table_id") \
         .select("vid", pos.alias("_pos"), "feature_id",
@@ -360,7 +378,7 @@ def health_sparse_encode(spark: SparkSession, folder: str) -> DataFrame:
     from kiln.session import output_dir
     obs = observations(spark, folder, with_order=True)
     kinds = materialize(spark, attribute_kinds(observations(spark, folder)), "health_attribute_kinds")
-    toks = materialize(spark, value_tokens(obs, segment_lexicon(observations(spark, folder))),
+    toks = materialize(spark, value_tokens(obs, finding_lexicon(spark, folder)),
                        "health_token_bags")
     dictionary = materialize(spark, fit_token_dictionary(toks, kinds), "health_token_dictionary")
     encoded = encode_tokens(toks, dictionary, kinds)

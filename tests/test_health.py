@@ -50,7 +50,21 @@ def test_number_rules(spark):
     assert got[0][1] == 116.0 and got[2][1] == 10.19 and got[5][1] == 1e5
 
 
-def test_segmentation_takes_longest_phrase(spark):
+def test_segmentation_prefers_frequent_words_and_keeps_phrases(spark):
+    # Made-up findings; 侧大 only joins the end of one word to the start of the next.
+    lexicon = spark.createDataFrame([(p,) for p in ["左侧", "大小", "侧大", "正常", "左侧", "肝"]], "phrase string")
+    found = ["左侧大小正常", "正常左侧", "左侧正常", "大小", "侧大小正常", "肝大小正"]
+    texts = spark.createDataFrame([(t,) for t in found], "t string")
+    got = {r.t: r.words for r in health.segment_texts(texts, "t", lexicon).collect()}
+    assert got["左侧大小正常"] == ["左侧", "大小", "正常"]
+    assert got["侧大小正常"] == ["侧", "大小", "正常"]
+    assert got["肝大小正"] == ["肝", "大小", "正"]
+    whole = {r.t: r.words for r in health.segment_texts(texts, "t", lexicon, ["小正"]).collect()}
+    assert whole["左侧大小正常"] == ["左侧", "大", "小正", "常"]
+    assert {r.t: r.words for r in health.segment_texts(texts, "t", lexicon.limit(0)).collect()}["大小"] == ["大", "小"]
+
+
+def test_segmentation_takes_whole_words_and_letters(spark):
     lexicon = spark.createDataFrame([(p,) for p in ["未见异常", "未见", "肝脏", "大小", "正常"]], "phrase string")
     texts = spark.createDataFrame([("肝脏大小正常未见异常CDFI血流12mm",), ("",), ("未见明显",)], "t string")
     got = {r.t: r.words for r in health.segment_texts(texts, "t", lexicon).collect()}
