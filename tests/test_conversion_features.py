@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.functions import lists
-from kiln.operators.encoding import quantile_bin_codes
+from kiln.operators.encoding import BIN, MIX, VAL, Family, encode, fit_dictionary, quantile_bin_codes
 from kiln.plans import conversion_features as cf
 from tests.helpers import assert_query_matches_sql
 
@@ -28,6 +28,15 @@ def test_quantile_bins_worked_cases(spark):
     assert codes2 == {0: 0, 1: 1, 2: -1, 3: -1}
 
 
+def test_encode_puts_numbers_and_texts_in_their_slots(spark):
+    rows = [(0, "a", 1.5, "7"), (1, "b", None, "high"), (2, None, 2.0, None), (3, "a", 0.0, " 2.5 ")]
+    df = spark.createDataFrame(rows, "id long, shop string, score double, result string")
+    families = [Family("shop", BIN), Family("score", VAL), Family("result", MIX)]
+    pairs = encode(df, fit_dictionary(df, families, "id"), families, ["id"])
+    assert {r.id: [tuple(p) for p in r.pairs] for r in pairs.collect()} == {
+        0: [(1, 1.0), (3, 1.5), (4, 7.0)], 1: [(2, 1.0), (3, 0.0), (5, 1.0)], 2: [(3, 2.0)], 3: [(1, 1.0), (3, 0.0), (4, 2.5)]}
+
+
 def test_bins_are_in_range(spark, sf001):
     out = cf.conversion_quantile_bins(spark, sf001)
     assert out.count() == out.select("instance_id").distinct().count() * 4
