@@ -12,7 +12,9 @@ strings with one anchor form a context, and are handled in two steps:
    with a single context are done.
 2. The contexts of each other anchor differ somewhere. Their texts are put into a
    run-length compressed index, matching statistics tell for each string where it
-   occurs, and those with an earlier place go.
+   occurs, and those with an earlier place go. Where very many documents have a
+   passage after different text, an anchor has too many contexts for one index. They
+   are split into strings, and a plain aggregate finds the first place of each.
 
 Each task first drops what it has itself seen before, so that a passage on a third
 of all documents is a few rows when it is shuffled.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,9 @@ GRAM = 32
 BLOCK_BYTES = 64 << 20
 INDEX_STRINGS = 1500
 
+# Contexts and strings that a task hands on at a time.
+CUT_ROWS = 1 << 16
+
 _PLACE = np.uint64((1 << 24) - 1)
 _Columns = dict[str, np.ndarray]
 
@@ -140,24 +146,40 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _cut_contexts(most_kinds: int):
     """The texts of a document's contexts. Those of an anchor with more than
-    ``most_kinds`` are split into single strings, each its own anchor."""
+    ``most_kinds`` are split into single strings, which have a digest for a text and
+    no anchor."""
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple[int | None, int, int, bytes]]:
+        for doc_id, text, contexts in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["contexts"].to_pylist()):
+            for c in contexts:
+                if c["kinds"] <= most_kinds:
+                    yield c["anchor"], doc_id, c["start"], text[c["start"]:c["start"] + c["strings"] - 1 + LENGTH]
+                    continue
+                for start in range(c["start"], c["start"] + c["strings"]):
+                    yield None, doc_id, start, hashlib.blake2b(text[start:start + LENGTH], digest_size=16).digest()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("anchor", "doc_id", "start", "string")
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         for batch in batches:
-            out = []
-            for doc_id, text, contexts in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["contexts"].to_pylist()):
-                for c in contexts:
-                    if c["kinds"] <= most_kinds:
-                        out.append((c["anchor"], doc_id, c["start"], text[c["start"]:c["start"] + c["strings"] - 1 + LENGTH]))
-                        continue
-                    for start in range(c["start"], c["start"] + c["strings"]):
-                        string = text[start:start + LENGTH]
-                        out.append((int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True), doc_id, start, string))
-            names = ("anchor", "doc_id", "start", "string")
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 4, types)], names)
+            found = rows(batch)
+            while some := list(islice(found, CUT_ROWS)):
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some), types)], names)
     return cut
 
 
+def _later_strings(strings: DataFrame) -> DataFrame:
+    """Of single strings: those that have an earlier place.
+
+    First places are found before the shuffle as far as a task can tell. They are
+    stored, as only a join of two plain tables is dealt anew where a string is
+    in very many documents."""
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    first = materialize(strings.sparkSession, first.select("string", "first"), "first-strings")
+    later = strings.join(first, "string").where(place > F.col("first"))
+    return later.select("doc_id", "start", F.lit(1).cast("long").alias("strings")).distinct()  # rows may share a doc_id
+
+
 def _match_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a partition by anchor: the strings that have an earlier place."""
     table = joined_rows(batches)
@@ -198,8 +220,12 @@ def repeated_strings(docs: DataFrame, most_kinds: int = 20_000) -> DataFrame:
              .agg(F.collect_list(F.struct("anchor", "start", "strings", "kinds")).alias("contexts")))  # as many as a text has room for
     texts = docs.join(open_, "doc_id").select("doc_id", "text", "contexts").mapInArrow(
         _cut_contexts(most_kinds), "anchor long, doc_id long, start long, string binary")
-    matched = texts.repartition("anchor").mapInArrow(_match_strings, "doc_id long, start long, strings long")
-    return compared.where("kinds = 0").select("doc_id", "start", "strings").union(matched)
+    repeated = compared.where("kinds = 0").select("doc_id", "start", "strings")
+    if not compared.where(F.col("kinds") > most_kinds).isEmpty():
+        texts = materialize(spark, texts, "cut-contexts")
+        repeated = repeated.union(_later_strings(texts.where("anchor is null")))
+    matched = texts.where("anchor is not null").repartition("anchor").mapInArrow(_match_strings, "doc_id long, start long, strings long")
+    return repeated.union(matched)
 
 
 def _with_repeats(docs: DataFrame, gone: str) -> DataFrame:

@@ -248,6 +248,25 @@ def test_repeated_strings_match_plain_python(spark, docs, texts, monkeypatch, mo
     assert all((r.text or "") == expected[r.doc_id].decode("utf-8", "ignore") for r in cut.collect())
 
 
+def test_passage_after_many_different_texts_never_fills_one_index(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    passage = words(rng, 60)
+    texts = {i: words(rng, 40) + passage + words(rng, 40) for i in range(60)}
+    match = repeats._match_strings
+
+    def match_few(batches):
+        batches = list(batches)
+        rows = collections.Counter(anchor for b in batches for anchor in b["anchor"].to_pylist())
+        assert max(rows.values(), default=0) <= 10
+        yield from match(iter(batches))
+
+    monkeypatch.setattr(repeats, "_match_strings", match_few)
+    monkeypatch.setattr(repeats.repeated_strings, "__defaults__", (10,))
+    expected = first_time_bytes(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.text.encode() for r in repeats.remove_repeats(docs).collect()} == expected
+
+
 def test_matching_statistics_match_search():
     rng = np.random.default_rng(9)
     base = bytes(rng.choice(list(b"abc"), 150).astype(np.uint8))
