@@ -157,22 +157,53 @@ def character_runs(df: DataFrame, text: str, shortest: int, longest: int, *keep:
     return sized.select(*keep, "length", F.posexplode(runs).alias("place", "run"))
 
 
-def discovered_words(texts: DataFrame, text: str, max_n: int = 8, min_count: int = 5,
+# Runs up to this length are counted all at once, longer ones step by step.
+SHORT_RUN = 8
+
+
+def longer_runs(texts: DataFrame, text: str, counts: DataFrame, min_count: int, max_n: int | None) -> Iterator[DataFrame]:
+    """(gram, _n, c) of runs longer than ``SHORT_RUN``, one table a length, until none
+    is frequent. ``counts`` has the runs of that length.
+
+    A run can only be frequent if both runs that are one character shorter are, so
+    each step keeps the places of frequent runs and joins neighbours."""
+    spark, length = texts.sparkSession, SHORT_RUN
+    frequent = counts.where((F.col("_n") == length) & (F.col("c") >= min_count))
+    if length == max_n or frequent.isEmpty():
+        return
+    distinct = texts.groupBy(text).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_text", F.md5(text))
+    places = character_runs(distinct, text, length, length, "_text", "_copies").withColumnRenamed("run", "gram")
+    in_text = Window.partitionBy("_text").orderBy("place")
+    while length != max_n and not frequent.isEmpty():
+        length += 1
+        following = F.when(F.lead("place").over(in_text) == F.col("place") + 1, F.lead("gram").over(in_text))
+        places = places.join(frequent.select("gram"), "gram", "left_semi").select(
+            "_text", "_copies", "place", F.concat("gram", F.substring(following, -1, 1)).alias("gram")).where("gram is not null")
+        places = materialize(spark, places, "run_places")
+        found = materialize(spark, places.groupBy("gram").agg(F.lit(length).alias("_n"), F.sum("_copies").alias("c")), "character_runs")
+        yield found
+        frequent = found.where(F.col("c") >= min_count)
+
+
+def discovered_words(texts: DataFrame, text: str, max_n: int | None = None, min_count: int = 5,
                      min_pmi: float = 2.0) -> DataFrame:
-    """(phrase, count, pmi): character n-grams (2..max_n) of ``texts`` that
-    are frequent and cohesive.
+    """(phrase, count, pmi): character n-grams of ``texts``, from 2 characters
+    to ``max_n`` or any length, that are frequent and cohesive.
 
     Every n-gram occurrence is counted (map-side combined, one row per
-    distinct gram after the shuffle). Cohesion is the smallest pointwise
+    distinct gram after the shuffle); long ones only where their parts are
+    frequent. Cohesion is the smallest pointwise
     mutual information over the gram's split points, ln(c(w) N / (c(l) c(r)))
     with N the number of characters, so a gram is kept only if no split
     explains it as two independent parts. Sub-gram counts are joined on the
     gram text, never broadcast.
     """
-    counts = character_runs(texts, text, 1, max_n).groupBy(F.col("run").alias("gram"), F.col("length").alias("_n")) \
+    counts = character_runs(texts, text, 1, min(max_n or SHORT_RUN, SHORT_RUN)).groupBy(F.col("run").alias("gram"), F.col("length").alias("_n")) \
         .agg(F.count(F.lit(1)).alias("c"))
     counts = materialize(texts.sparkSession, counts, "character_runs")
     total = counts.where(F.col("_n") == 1).agg(F.sum("c")).first()[0] or 1
+    for longer in longer_runs(texts, text, counts, min_count, max_n):
+        counts = counts.unionByName(longer)
     cands = counts.where((F.col("_n") >= 2) & (F.col("c") >= min_count))
     splits = cands.select("gram", "c", F.explode(F.sequence(F.lit(1), F.col("_n") - 1)).alias("_k")) \
         .select("gram", "c", F.substring("gram", 1, F.col("_k")).alias("_l"),

@@ -103,6 +103,16 @@ def test_format_fixed_three_places(spark, sf001):
     assert ((merged.text.astype(float) - merged.value).abs() <= 0.0005 + 1e-9).all()
 
 
+def test_discovered_words_have_any_length(spark):
+    from collections import Counter
+    # Made-up findings for this test: a long term between changing characters.
+    texts = [a + "甲状腺弥漫性病变伴粗大钙化" + b for a, b in zip("一二三四五六", "东南西北上下")] + ["甲状腺弥漫性病变伴囊肿"] * 2 + ["正常"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.phrase: r["count"] for r in health.discovered_words(df, "text", min_pmi=-100.0).collect()}
+    grams = Counter(t[i:j] for t in texts for i in range(len(t)) for j in range(i + 2, len(t) + 1))
+    assert got == {g: c for g, c in grams.items() if c >= 5} and max(map(len, got)) == 13
+
+
 def test_discovered_words_match_brute_force(spark):
     import math
     from collections import Counter
