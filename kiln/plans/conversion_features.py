@@ -18,7 +18,8 @@ from kiln.operators import stats
 from kiln.operators.encoding import quantile_bin_codes
 from kiln.operators.ordering import dense_codes, with_position
 from kiln.operators.sampling import hash_split
-from kiln.plans.conversion import KEY, LABEL, TS, load_conversion_log
+from kiln.plans.conversion import KEY, LABEL, TS, load_conversion_log, prepared_log
+from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import ORDER_COL, read_table
 from kiln.session import output_dir
 
@@ -224,31 +225,53 @@ TOKEN_CROSSES = [("user_star_level", "item_price_level"), ("user_age_level", "co
                  ("user_occupation_id", "item_sales_level")]
 
 
+# What the prepared log adds, and the measures of which samples have the decile.
+PREPARED_COLUMNS = ["item_posrate", "age_item_posrate", "first_to_now", "prev_to_now", "recent_15minutes"]
+BINNED_COLUMNS = SCORE_COLUMNS + PREPARED_COLUMNS[:4]
+
+
+def decile_tokens(log: DataFrame) -> DataFrame:
+    """(instance_id, deciles): tokens ``name=code`` of the measures that a row has."""
+    long = log.select(KEY, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.when(F.col(c) != -1, F.col(c).cast("double")).alias("value")) for c in BINNED_COLUMNS])))
+    codes = quantile_bin_codes(long, "value", ["column"], [i / 10 for i in range(11)]).where("code >= 0")
+    return codes.groupBy(KEY).agg(F.sort_array(F.collect_list(F.concat("column", F.lit("="), F.col("code").cast("string")))).alias("deciles"))
+
+
 def token_sample_lines(log: DataFrame, crosses: Sequence[tuple[str, str]] = TOKEN_CROSSES) -> DataFrame:
     """(instance_id, label, line): one tab-separated sample a row.
 
     A line has the instance, the UTC day, the label and then tokens ``name=value``:
     every whole-number column but keys and time, the hour, ``crosses`` as
-    ``a*b=x*y``, and each category (by its depth), property and predicted category.
-    Missing values, -1 in the log, give no token."""
-    skipped = {KEY, LABEL, TS, "context_id", ORDER_COL}
+    ``a*b=x*y``, how well the prediction matches the item, the deciles of scores,
+    purchase rates and times since earlier ads, and each category (by its depth),
+    property, predicted category and predicted property. Missing values, -1 in the
+    log, give no token; nor do rates and times on days without history."""
+    skipped = {KEY, LABEL, TS, "context_id", ORDER_COL, *BINNED_COLUMNS}
     columns = [name for name, kind in log.dtypes if kind in ("int", "bigint") and name not in skipped]
     text = lambda name: F.when(F.col(name) != -1, F.col(name).cast("string"))
     named = lambda name, value: F.concat(F.lit(f"{name}="), value)
     single = [named(c, text(c)) for c in columns] + [named("hour", dates.epoch_hour(TS).cast("string"))]
+    matches = [named("category_match", lists.match_position("item_category_list", "predict_category_property").cast("string")),
+               named("property_matches", lists.overlap_count("predict_category_property", "item_property_list").cast("string"))]
     crossed = [named(f"{a}*{b}", F.concat(text(a), F.lit("*"), text(b))) for a, b in crosses]
     path = F.transform(lists.split_list("item_category_list"), lambda c, i: F.concat(F.lit("category"), i.cast("string"), F.lit("="), c))
     properties = F.transform(lists.split_list("item_property_list"), lambda p: named("property", p))
     predicted = F.transform(lists.predicted_categories("predict_category_property"), lambda c: named("predicted", c))
-    tokens = F.array_compact(F.concat(F.array(*single, *crossed), path, properties, predicted))
+    predicted_properties = F.transform(F.filter(lists.predicted_properties("predict_category_property"), lambda p: ~p.isin("", "-1")),
+                                       lambda p: named("predicted_property", p))
+    lists_of_tokens = [F.coalesce(tokens, F.array().cast("array<string>")) for tokens in (F.col("deciles"), path, properties, predicted, predicted_properties)]
+    tokens = F.array_compact(F.concat(F.array(*single, *matches, *crossed), *lists_of_tokens))
     head = [F.col(KEY).cast("string"), F.date_format(dates.epoch_date(TS), "yyyy-MM-dd"), F.col(LABEL).cast("string")]
-    return log.select(KEY, F.col(LABEL).alias("label"), F.concat_ws("\t", *head, tokens).alias("line"))
+    return log.join(decile_tokens(log), KEY, "left").select(KEY, F.col(LABEL).alias("label"), F.concat_ws("\t", *head, tokens).alias("line"))
 
 
 def conversion_token_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Write the log's token samples as text and return them as read back."""
     path = output_dir(spark, "conversion_token_samples")
-    token_sample_lines(_log(spark, folder)).select("line").write.mode("errorifexists").text(path)
+    prepared = prepared_log(spark, folder).select(KEY, *PREPARED_COLUMNS)
+    log = materialize(spark, _log(spark, folder).join(prepared, KEY, "left"), "conversion_token_log")
+    token_sample_lines(log).select("line").write.mode("errorifexists").text(path)
     fields = F.split("value", "\t", 4)
     return spark.read.text(path).select(fields[0].cast("long").alias(KEY), fields[2].cast("int").alias("label"), F.col("value").alias("line"))
 

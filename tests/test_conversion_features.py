@@ -95,6 +95,24 @@ def test_token_samples_hold_known_values(spark, sf001):
         assert [t for t in tokens if t.startswith("property=")] == [f"property={p}" for p in row.item_property_list.split(";") if p]
 
 
+def test_token_samples_hold_scores_predictions_and_history(spark, sf001):
+    log = {r.instance_id: r for r in spark.read.parquet(f"{sf001}/conversion_log.parquet").collect()}
+    bins = {(r.instance_id, r.column): r.code for r in cf.conversion_quantile_bins(spark, sf001).collect()}
+    recent = {r.instance_id: r.recent_15minutes for r in cf.prepared_log(spark, sf001).collect()}
+    matches = {r.instance_id: r for r in cf.category_property_match(spark, sf001).collect()}
+    for r in cf.conversion_token_samples(spark, sf001).collect():
+        tokens, key = r.line.split("\t")[3:], r.instance_id
+        for column in cf.SCORE_COLUMNS:
+            code = bins[key, column]
+            assert [t for t in tokens if t.startswith(f"{column}=")] == [f"{column}={code}"] * (code >= 0)
+        units = [u.split(":")[1] for u in log[key].predict_category_property.split(";") if u.count(":") == 1]
+        expected = [f"predicted_property={p}" for u in units for p in u.split(",") if p not in ("", "-1")]
+        assert [t for t in tokens if t.startswith("predicted_property=")] == expected
+        assert {f"category_match={matches[key].match_position}", f"property_matches={matches[key].overlap}"} <= set(tokens)
+        assert [t for t in tokens if t.startswith("recent_15")] == [f"recent_15minutes={recent.get(key)}"] * (key in recent)
+        assert any(t.startswith("item_posrate=") for t in tokens) == any(t.startswith("first_to_now=") for t in tokens) == (key in recent)
+
+
 def test_assemble_features_slots(spark, sf001):
     slots = cf.assemble_features(spark, sf001).orderBy("slot").toPandas()
     assert list(slots.slot) == list(range(len(slots)))
