@@ -57,11 +57,22 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
 
 
 def _keys(shingles: np.ndarray) -> np.ndarray:
-    runs = min(KEYS, len(shingles) - RUN + 1)
-    keys = np.zeros(max(runs, 0), np.uint64)
-    for k in range(RUN if runs > 0 else 0):
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + shingles[k:k + runs]
-    return mix(keys).view(np.int64)
+    """Keys of a set. From 80 % in common on, only sets of five and four shingles can
+    be similar without a common run: the fifth may stand in the middle. So sets of
+    four are also known as a whole, and sets of five by each four of theirs."""
+    runs = max(min(KEYS, len(shingles) - RUN + 1), 0)
+    parts = [np.stack([shingles[k:k + runs] for k in range(RUN)])] if runs else []
+    if len(shingles) == 4:
+        parts.append(shingles[:, None])
+    elif len(shingles) == 5:
+        parts.append(np.stack([np.delete(shingles, k) for k in range(5)], axis=1))
+    keys = [np.zeros(0, np.uint64)]
+    for part in parts:
+        key = np.zeros(part.shape[1], np.uint64)
+        for row in part:
+            key = key * np.uint64(0x9E3779B97F4A7C15) + row
+        keys.append(key)
+    return mix(np.concatenate(keys)).view(np.int64)
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:

@@ -220,6 +220,12 @@ def test_similar_classes_match_all_pairs(spark, docs, texts):
     assert similar_documents.similar_classes(docs.limit(0)).count() == 0
 
 
+def test_short_texts_are_similar_to_themselves_without_the_last_word(spark):
+    rows = [(2 * i + short, " ".join(f"w{i}x{k}" for k in range(9 - short))) for i in range(40) for short in (0, 1)]
+    found = similar_documents.similar_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(80)}
+
+
 def first_time_bytes(texts):
     seen, kept = set(), {}
     for i in sorted(texts):
