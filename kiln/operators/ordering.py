@@ -16,13 +16,15 @@ sorted slices are all built on it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _default_buckets(df: DataFrame) -> int:
+def default_buckets(df: DataFrame) -> int:
     return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
@@ -36,18 +38,20 @@ def bucket_bounds(df: DataFrame, col: str, n_buckets: int) -> list[float]:
     return sorted(set(values))
 
 
-def bucket_of(col: str, bounds: Sequence[float]) -> Column:
-    """Bucket index of ``col`` for sorted ``bounds``: count of bounds <= value.
+def with_bucket(df: DataFrame, col: str, bounds: Sequence[float], out: str = "_bucket") -> DataFrame:
+    """Add ``out``: how many of the sorted ``bounds`` are at most ``col``.
 
     Monotone in the value, so bucket order agrees with value order. Nulls get
-    bucket -1 (they sort first, as in an ascending Spark sort).
+    bucket -1 (they sort first, as in an ascending Spark sort). Each row costs
+    a binary search, whatever the number of buckets.
     """
     x = F.col(col).cast("double")
-    if not bounds:
-        idx = F.lit(0)
-    else:
-        idx = sum((x >= F.lit(float(b))).cast("int") for b in bounds)
-    return F.when(x.isNull(), F.lit(-1)).otherwise(idx)
+    finite = [float(b) for b in bounds if math.isfinite(b)]
+    if not finite:
+        return df.withColumn(out, F.when(x.isNull(), -1).otherwise(0))
+    search = Bucketizer(splits=[-math.inf, *finite, math.inf], inputCol="_searched", outputCol=out, handleInvalid="keep")
+    return search.transform(df.withColumn("_searched", x)).drop("_searched") \
+        .withColumn(out, F.coalesce(F.col(out).cast("int"), F.lit(-1)))
 
 
 def prefix_count(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
@@ -64,9 +68,9 @@ def prefix_count(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
     order, by = list(order), list(by)
     lead = order[0]
     if bounds is None:
-        bounds = bucket_bounds(df, lead, n_buckets or _default_buckets(df))
+        bounds = bucket_bounds(df, lead, n_buckets or default_buckets(df))
     w_expr = F.col(weight) if weight else F.lit(1).cast("long")
-    bucketed = df.withColumn("_bucket", bucket_of(lead, bounds)).withColumn("_w", w_expr)
+    bucketed = with_bucket(df, lead, bounds).withColumn("_w", w_expr)
     totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("_w").alias("_bucket_total"))
     before_bucket = Window.partitionBy(*by).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from kiln.operators import stats
-from kiln.operators.ordering import first_appearance_ids, prefix_count, with_position
+from kiln.operators.ordering import first_appearance_ids, prefix_count, with_bucket, with_position
 
 
 def test_prefix_count_matches_brute_force(spark):
@@ -31,6 +31,21 @@ def test_positions_are_gapless(spark):
     assert (got.sort_values("k").position.values == np.arange(1000)).all()
 
 
+def test_positions_with_thousands_of_buckets(spark):
+    df = spark.range(0, 20_000).selectExpr("id", "if(id = 7, null, double((id * 7919) % 20000)) as k")
+    got = with_position(df, ["k", "id"], n_buckets=5000).toPandas()
+    assert (got.sort_values(["k", "id"], na_position="first").position.values == np.arange(20_000)).all()
+
+
+def test_buckets_count_the_bounds_up_to_each_value(spark):
+    values = [None, float("-inf"), -1.0, 0.0, 1.5, 2.0, 9.0, float("inf")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, x double")
+    for bounds in ([], [0.0, 2.0], [float("-inf"), 0.0, 2.0, float("inf")]):
+        got = {r.id: r.b for r in with_bucket(df, "x", bounds, "b").collect()}
+        finite = [b for b in bounds if abs(b) < float("inf")]
+        assert got == {i: -1 if v is None else sum(b <= v for b in finite) for i, v in enumerate(values)}
+
+
 def test_first_appearance_ids(spark):
     df = spark.createDataFrame([(0, "x"), (1, "y"), (2, "x"), (3, "z"), (4, "y")], "o long, v string")
     got = {r.v: (r.local_id, r.cover) for r in first_appearance_ids(df, "v", "o").collect()}
