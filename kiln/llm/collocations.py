@@ -61,7 +61,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, langs = as_bytes(batch["text"]), batch["lang"].to_pylist()
-            for a, b in pieces(texts, max_bytes=16 << 20, max_texts=10_000):
+            for a, b in pieces(texts, max_bytes=4 << 20, max_texts=10_000):
                 yield from _local_counts(texts[a:b], langs[a:b], max_words)
 
     rows = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
