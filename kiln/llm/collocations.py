@@ -1,7 +1,6 @@
 """Phrases whose words belong together, by counts of everything that occurs.
 
-Every text is cut into all its runs of one to a few words, which are summed to one
-stream of counts. A phrase needs the counts of what it starts with and ends with,
+All runs of one to a few words are summed to a stream of counts, a length at a time. A phrase needs the counts of what it starts with and ends with,
 and of the phrases that extend it. The stream is therefore kept in two orders,
 by the phrase without its last word and by the phrase without its first, and the
 counts of each length are merged in lockstep (sort-merge joins) with those that
@@ -11,15 +10,17 @@ looked up twice and no table of counts is held in memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.tables import as_bytes, pieces
+from kiln.llm.ngrams import Spans, mix
+from kiln.llm.tables import as_bytes, map_batches, pieces
 from kiln.llm.word_codes import LOWER, byte_set, code_words
 from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import read_table
@@ -29,44 +30,100 @@ BREAKS = b".,;:!?\n\x0b\f\r"
 UNKNOWN = "und"
 
 
-def _local_counts(texts: list[bytes], langs: list[str], max_words: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases in a few texts, in one batch for each number of words.
-    The phrase of no words occurs once at every word."""
+# Size of the table of bits that tells which phrases may be frequent: 16 MB.
+BITS = 1 << 27
+
+
+def _fold(parts: list[np.ndarray]) -> np.ndarray:
+    """A place in the table of bits for each row of word hashes."""
+    total = np.zeros_like(parts[0])
+    for part in parts:
+        total = mix(total * np.uint64(0xD6E8FEB86659FD93) + part)
+    return (total % np.uint64(BITS)).astype(np.int64)
+
+
+def _word_hashes(distinct: pa.Array) -> np.ndarray:
+    offsets = np.frombuffer(distinct.buffers()[1], np.int64)[distinct.offset:distinct.offset + len(distinct) + 1]
+    return Spans(np.frombuffer(distinct.buffers()[2] or b"", np.uint8)).hash(offsets[:-1], offsets[1:])
+
+
+def _hashes_of(names: Sequence[str]) -> np.ndarray:
+    return _word_hashes(pa.array([name.encode() for name in names], pa.large_binary()))
+
+
+def _local_counts(texts: list[bytes], langs: list[str], n: int, frequent: np.ndarray | None) -> pa.RecordBatch:
+    """Counts of the phrases of ``n`` words in a few texts, if both their parts of one word
+    less are among the ``frequent``. The phrase of no words occurs once at every word."""
     words = code_words([t.translate(LOWER) for t in texts], BREAKS + b" \t")
     names, lang = np.unique(np.array(langs, object), return_inverse=True)
-    text = words.text
-    word = lang[text] * len(words.distinct) + words.code
-    piece = np.cumsum(byte_set(BREAKS)[words.data])[words.start] + text
-    key = lang[text].astype(np.int64)
-    for n in range(max_words + 1):
-        if n:
-            # The phrases of n words that start with those of the last turn.
-            m = max(0, len(word) - n + 1)
-            key = np.where(piece[:m] == piece[n - 1:n - 1 + m], key[:m] * (len(names) * len(words.distinct)) + word[n - 1:n - 1 + m], -1)
-        _, first, key, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        inside = piece[first] == piece[first + n - 1] if n else np.ones(len(first), bool)
-        first, count = first[inside], count[inside]
-        parts = [words.distinct.take(pa.array(words.code[first + k])) for k in range(n)]
-        phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if n else pa.array([b""] * len(first), pa.large_binary())
-        yield pa.record_batch({"lang": pa.array(names[lang[text[first]]], pa.string()), "words": pa.array(np.full(len(first), n, np.int32)),
-                               "phrase": phrase.cast(pa.large_string()).cast(pa.string()), "a": count.astype(np.int64)})
-
-
-def count_phrases(docs: DataFrame, max_words: int = 3) -> DataFrame:
-    """How often each phrase of up to ``max_words`` words occurs in each language:
-    lang, words, phrase (joined by spaces) and a. The row with 0 words counts all.
+    lang = lang[words.text]
+    piece = np.cumsum(byte_set(BREAKS)[words.data])[words.start] + words.text
+    m = max(0, len(piece) - max(n, 1) + 1)
+    at = np.flatnonzero(piece[:m] == piece[len(piece) - m:])
+    if n > 1:
+        hashes = _word_hashes(words.distinct)[words.code]
+        place = _fold([_hashes_of(names)[lang[:m + 1]]] + [hashes[k:m + 1 + k] for k in range(n - 1)]) if m else at
+        known = frequent[place >> 3] >> (place & 7) & 1 == 1
+        at = at[known[at] & known[at + 1]]
+    key, kinds = lang[at].astype(np.int64), len(words.distinct)
+    for k in range(n):
+        key = np.unique(key, return_inverse=True)[1] * kinds + words.code[at + k]
+    _, first, count = np.unique(key, return_index=True, return_counts=True)
+    first = at[first]
+    parts = [words.distinct.take(pa.array(words.code[first + k])) for k in range(n)]
+    phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if n else pa.array([b""] * len(first), pa.large_binary())
+    return pa.record_batch({"lang": pa.array(names[lang[first]], pa.string()), "words": pa.array(np.full(len(first), n, np.int32)),
+                            "phrase": phrase.cast(pa.large_string()).cast(pa.string()), "a": count.astype(np.int64)})
+
+
+def _frequent_bits(phrases: DataFrame, n: int) -> np.ndarray:
+    """A table of bits, of fixed size, in which the places of all ``phrases`` are set."""
+    def places(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = code_words(as_bytes(batch["phrase"]), b" ")
+        hashes = _word_hashes(words.distinct)[words.code].reshape(-1, n)
+        return pa.record_batch({"place": _fold([_hashes_of(batch["lang"].to_pylist()), *hashes.T]) + 1})
+
+    bits = map_batches(phrases.select("lang", "phrase"), places, "place long")
+    # Spark numbers bits from 1, and so their blocks of 32768.
+    blocks = bits.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    table = np.zeros(BITS // 8, np.uint8)
+    for row in blocks.collect():  # BITS / 32768 rows at most
+        table[(row["block"] - 1) * 4096:][:4096] = np.frombuffer(row["bits"], np.uint8)
+    return table
+
+
+def count_phrases(docs: DataFrame, max_words: int = 3, least_count: int = 10) -> DataFrame:
+    """How often each phrase of up to ``max_words`` words occurs in each language, if
+    ``least_count`` times or more: lang, words, phrase (joined by spaces) and a. The row
+    with 0 words counts all words, however few.
 
     A-Z become a-z; words stand between spaces and tabs, and no phrase runs across a
-    mark of ``BREAKS``. A null text counts as empty, a null language as ``und``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, langs = as_bytes(batch["text"]), batch["lang"].to_pylist()
-            for a, b in pieces(texts, max_bytes=4 << 20, max_texts=10_000):
-                yield from _local_counts(texts[a:b], langs[a:b], max_words)
+    mark of ``BREAKS``. A null text counts as empty, a null language as ``und``.
 
+    A phrase is no more frequent than its parts. Each length is therefore counted by
+    itself, and only where both parts of one word less may be frequent. A table of bits of fixed
+    size tells so: it lets some rare phrases pass, which are counted and then dropped."""
+    spark = docs.sparkSession
     rows = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    local = rows.mapInArrow(count, "lang string, words int, phrase string, a long")
-    return local.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a"))
+
+    def counter(lengths: list[int], frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts, langs = as_bytes(batch["text"]), batch["lang"].to_pylist()
+                for a, b in pieces(texts, max_bytes=4 << 20, max_texts=10_000):
+                    for n in lengths:
+                        yield _local_counts(texts[a:b], langs[a:b], n, frequent and frequent.value)
+        return count
+
+    counts = frequent = None
+    for n in range(1, max_words + 1):
+        local = rows.mapInArrow(counter([0, 1] if n == 1 else [n], frequent), "lang string, words int, phrase string, a long")
+        summed = local.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a")).where((F.col("a") >= least_count) | (F.col("words") == 0))
+        summed = materialize(spark, summed, "phrase-counts")
+        counts = summed if counts is None else counts.union(summed)
+        if n < max_words:
+            frequent = spark.sparkContext.broadcast(_frequent_bits(summed.where("words > 0"), n))
+    return counts
 
 
 def _cut_score(a: Column, left: Column, right: Column) -> Column:
@@ -75,18 +132,16 @@ def _cut_score(a: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * (wide(a) * wide(a)), wide(left) * wide(right))
 
 
-def score_phrases(counts: DataFrame, max_words: int = 3, least_count: int = 10, extended_percent: int = 50) -> DataFrame:
-    """Phrases of two words or more that occur ``least_count`` times, with the score
-    of their weakest cut: lang, phrase, a, l, r, n and score.
+def score_phrases(counts: DataFrame, max_words: int = 3, extended_percent: int = 50) -> DataFrame:
+    """Phrases of two words or more with the score of their weakest cut: lang, phrase,
+    a, l, r, n and score.
 
     ``counts`` comes from ``count_phrases``. Cutting a phrase in two gives the counts l
     and r of its parts and the score floor(1000000 a^2 / (l r)); the lowest score
     counts, of equal ones the first cut. Left out are phrases that lie in a longer one
     with ``extended_percent`` of their occurrences or more. n is the number of all words of the
-    language. Parts and extensions of a frequent phrase that matter here are as
-    frequent, so that rarer ones are dropped first."""
-    spark = counts.sparkSession
-    kept = materialize(spark, counts.where((F.col("a") >= least_count) | (F.col("words") == 0)), "phrase-counts")
+    language."""
+    spark, kept = counts.sparkSession, counts
     totals = kept.where("words = 0").select("lang", F.col("a").alias("n"))
     none = F.array().cast("array<long>")
     shorter = kept.where("words = 1").select("lang", "phrase", "a", none.alias("lefts"), none.alias("rights"))
