@@ -95,7 +95,7 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, want
     return cells
 
 
-def search(rows: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.6, books: Codebooks | None = None) -> DataFrame:
+def search(rows: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.8, books: Codebooks | None = None) -> DataFrame:
     """The ``k`` nearest rows of each query by Euclidean distance, itself left out:
     query_id, rank (from 1), vec_id and score (the distance). Ties go to the
     smaller vec_id. Both tables have vec_id and embedding; rows that
