@@ -18,6 +18,8 @@ from kiln.functions.dates import epoch_date
 from kiln.ml.metrics import binary_scores
 from kiln.operators import cleaning, stats
 from kiln.operators.ordering import prefix_count, with_position
+from kiln.operators.sketches import daily_sketches, trailing_quantiles
+from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import ORDER_COL, read_table
 
 
@@ -154,6 +156,15 @@ def impression_ad_join(spark: SparkSession, folder: str) -> DataFrame:
         F.col("ul").cast("long").alias("unmatched_left"), F.col("ur").cast("long").alias("unmatched_right"))
 
 
+def shown_price_deciles(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """Deciles of the prices of shown ads in each slot, over each day and those before it, ``days`` in
+    all. One small summary for each slot and day is stored and answers every range."""
+    shown = read_table(spark, folder, "impressions").join(read_table(spark, folder, "ad_groups").select("adgroup_id", "price"), "adgroup_id")
+    sketches = daily_sketches(shown.withColumn("day", F.to_date(F.timestamp_seconds("time_stamp"))), "price", ["pid"], "day")
+    stored = materialize(spark, sketches, "shown-price-sketches")
+    return trailing_quantiles(stored, ["pid"], "day", days, [i / 10 for i in range(1, 10)], "price")
+
+
 def click_margin_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Shows and clicks per (slot, day) plus a grand total row (pid and day null)."""
     df = impressions(spark, folder).withColumn("day", epoch_date("time_stamp"))

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from kiln.plans import ads
@@ -45,3 +47,15 @@ def test_approx_quantiles_rank_error(spark, sf001):
     for _, r in got[got.column == "time_stamp"].iterrows():
         rank = (ts <= r.value).sum()
         assert abs(rank - r.probability * len(ts)) <= 0.01 * len(ts) + 1
+
+
+def test_price_deciles_are_within_their_rank_error(spark, sf001):
+    got = ads.shown_price_deciles(spark, sf001, days=4).toPandas()
+    shown = spark.read.parquet(f"{sf001}/impressions.parquet").toPandas().merge(spark.read.parquet(f"{sf001}/ad_groups.parquet").toPandas(), on="adgroup_id")
+    shown["day"] = shown["time_stamp"] // 86400
+    assert len(got) == 9 * len(shown.groupby(["pid", "day"]))
+    for r in got.itertuples():
+        day = (r.day - dt.date(1970, 1, 1)).days
+        prices = shown[(shown["pid"] == r.pid) & shown["day"].between(day - 3, day)]["price"]
+        assert r.n == len(prices)
+        assert (prices < r.price).sum() <= (r.probability + 0.01) * r.n and (prices <= r.price).sum() >= (r.probability - 0.01) * r.n

@@ -51,7 +51,8 @@ def test_label_rates_use_rare_ids_but_never_the_tested_fold(spark):
 
 def test_sample_lines_are_cleaned_or_set_apart(spark):
     cases = {'1 qid:5 1:2.5 "2:nan"': (None, 1.0, 5, [1, 2], [2.5, 0.0]), " -1e2\t3:.5 ": (None, -100.0, None, [3], [0.5]), "7": (None, 7.0, None, [], []),
-             "": ("label",), "x qid:y": ("label",), "1 qid:1.5 1:2": ("qid",), "1 1:2 qid:3": ("pair",), "1 99999999999999999999:1": ("pair",), "1 1:2:3": ("pair",)}
+             "": ("label",), "x qid:y": ("label",), "1 qid:1.5 1:2": ("qid",), "1 1:2 qid:3": ("pair",), "1 99999999999999999999:1": ("pair",), "1 1:2:3": ("pair",),
+             "1\x85": ("label",), "1 qid:5\x85": ("qid",), "1 1:2\u2028": ("pair",)}
     found = check_samples(spark.createDataFrame([(c,) for c in cases], "value string")).drop("cleaned").collect()
     assert {r.line: tuple(r)[1:] for r in found} == {c: want + (None,) * (5 - len(want)) for c, want in cases.items()}
 

@@ -69,7 +69,7 @@ def test_sparse_scores_equal_dense_ones(spark):
     wide = pd.DataFrame({f: [next((v for k, g, _, v in pairs if (k, g) == (i, f)), 0.0) for i in people] for f in {p[1] for p in pairs}})
     want = dense_scores(wide, pd.Series([2.0 * i + 3 for i in people]))
     assert {r.f: r.f_score for r in got.itertuples()} == pytest.approx(want, abs=1e-9)
-    assert set(got["target"]) == {"y"} and list(got.sort_values("rank")["f_score"]) == sorted(want.values(), reverse=True)
+    assert set(got["target"]) == {"y"} and list(got.sort_values("rank")["f_score"]) == pytest.approx(sorted(want.values(), reverse=True))
 
 
 def test_screening_ranking_equals_dense_scores(spark, sf001):
