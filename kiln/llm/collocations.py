@@ -110,7 +110,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, least_count: int = 10) ->
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts, langs = as_bytes(batch["text"]), batch["lang"].to_pylist()
-                for a, b in pieces(texts, max_bytes=4 << 20, max_texts=10_000):
+                for a, b in pieces(texts, max_bytes=1 << 20, max_texts=10_000):
                     for n in lengths:
                         yield _local_counts(texts[a:b], langs[a:b], n, frequent and frequent.value)
         return count
