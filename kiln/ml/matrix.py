@@ -50,15 +50,6 @@ def coordinate_product(a: DataFrame, b: DataFrame, trans_a: bool = False, trans_
     return left.join(right, "_k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("value"))
 
 
-def product_gradients(a: DataFrame, b: DataFrame, g: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """For Y = A B + bias and upstream gradient G (coordinate tables):
-    dA = G B^T, dB = A^T G and dbias = column sums of G."""
-    da = coordinate_product(g, b, trans_b=True)
-    db = coordinate_product(a, g, trans_a=True)
-    dbias = g.groupBy(F.col("j")).agg(F.sum("value").alias("value"))
-    return da, db, dbias
-
-
 def logistic_gradient(df: DataFrame, vector: str, label: str, dim: int,
                       weights: list[float] | None = None, bias: float = 0.0) -> DataFrame:
     """Full-table gradient of the logistic loss of a linear model.
