@@ -1,17 +1,23 @@
 """Classes of documents whose word shingles are nearly the same.
 
-A prefix join. Documents with the same set of shingles form a group, known by its
-smallest doc_id. The hashes of a group's shingles are put in order, and each run of
-``RUN`` neighbours among the first is a key; similar groups have most neighbours in
-common, and so at least one key. Single shingles would not do as keys: a passage
-that many documents quote would bring them all together, while neighbours in hash
-order seldom come from the same passage.
-
-Groups that share keys may all be slightly changed copies of one text, of which
-each pair would have to be compared. Instead, all are first compared with the group
-that has most in common with the others. Only pairs that this leaves in different
-classes are looked at one by one, on bitmaps whose number of different bits is never
-more than the number of different shingles; few of them need to be verified.
+A grouped prefix join, in three steps:
+
+1. Collapse. The hashes of a document's distinct shingles are put in order, and
+   those that come first are its prefix. Documents with the same prefix and the same
+   number of shingles form a group, which takes part in the search as one.
+2. Filter pairs of groups. The keys of a group are the runs of ``RUN`` neighbours in
+   its prefix; similar documents have most neighbours in common, and so at least one
+   key. A group stays under a key only if another one there is near enough in size.
+   Single shingles make poor keys: a passage that many documents quote would bring
+   them all together, while neighbours in hash order seldom come from one passage.
+3. Expand and verify. Groups that are left are expanded to their different sets of
+   shingles (equal sets count once), and links come from comparing those in full.
+
+Sets that share keys may all be slightly changed copies of one text, of which each
+pair would have to be compared. Instead, all are first compared with the one that has
+most in common with the others. Only pairs that this leaves in different classes are
+looked at one by one, on bitmaps whose number of different bits is never more than
+the number of different shingles; few of them need to be verified.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.components import connected_components
@@ -35,7 +41,7 @@ RUN = 3
 # first 64 have no run of three in common once in 10^12 cases.
 KEYS = 64
 
-# Groups with one key that are compared in one task; more are dealt out in blocks.
+# Sets with one key that are compared in one task; more are dealt out in blocks.
 BLOCK = 4000
 
 _UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -56,7 +62,13 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return sets
 
 
-def _keys(shingles: np.ndarray) -> np.ndarray:
+def _prefix_shingles(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """As many first shingles as leave fewer than two similar sets need in common, so
+    that these are never without a common one among them."""
+    return shingles[:len(shingles) - -(-percent * len(shingles) // 100) + 1].view(np.int64)
+
+
+def _prefix_runs(shingles: np.ndarray) -> np.ndarray:
     """Keys of a set. From 80 % in common on, only sets of five and four shingles can
     be similar without a common run: the fifth may stand in the middle. So sets of
     four are also known as a whole, and sets of five by each four of theirs."""
@@ -75,43 +87,46 @@ def _keys(shingles: np.ndarray) -> np.ndarray:
     return mix(np.concatenate(keys)).view(np.int64)
 
 
+def _digest(hashes: np.ndarray) -> bytes:
+    """128 bits that tell sets of hashes apart."""
+    hashes = hashes.view(np.uint64)
+    return (int(mix(hashes).sum()) ^ int(mix(hashes ^ np.uint64(0xA5A5A5A5)).sum()) << 64).to_bytes(16, "little")
+
+
 def _bitmap(shingles: np.ndarray) -> bytes:
     """Four to eight bits a shingle; each is 1 if an odd number of hashes fall on it."""
     bits = max(64, 1 << int(4 * len(shingles) - 1).bit_length())
     return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
-def _signatures(words: int):
+def _signatures(words: int, percent: int, exact: bool):
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = as_bytes(batch["text"])
         sets = [s for a, b in pieces(texts) for s in shingle_sets(texts[a:b], words)]
-        digests = [int(mix(s).sum()) ^ int(mix(s ^ np.uint64(0xA5A5A5A5)).sum()) << 64 for s in sets]
+        keys = [_prefix_shingles(s, percent) if exact else _prefix_runs(s) for s in sets]
         return pa.record_batch({
             "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "digest": pa.array([d.to_bytes(16, "little") for d in digests], pa.binary()),
-            "keys": pa.array([_keys(s) for s in sets], pa.list_(pa.int64())),
+            "digest": pa.array([_digest(s) for s in sets], pa.binary()),
+            "prefix": pa.array([_digest(k) for k in keys], pa.binary()),
+            "keys": pa.array(keys, pa.list_(pa.int64())),
             "bitmap": pa.array([_bitmap(s) if len(s) else b"" for s in sets], pa.binary())})
     return run
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a partition by key: rows of keys that several groups have, the number of
-    those groups, and the row's block among them."""
-    table = joined_rows(batches)
-    if table is None:
-        return
-    key, node = table["key"].to_numpy(), table["node"].to_numpy()
-    order = np.argsort(key)
-    key, node = key[order], node[order]
-    start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    size = np.diff(start, append=len(key))
-    rows, place = np.repeat(size, size), np.arange(len(key)) - np.repeat(start, size)
-    several = rows > 1
-    yield pa.record_batch({"key": key[several], "node": node[several], "groups": rows[several], "block": place[several] // BLOCK})
+def _near_groups(keyed: DataFrame, percent: int) -> DataFrame:
+    """Of groups by key (key, head, n_shingles, sets): those that have something to be
+    compared with under that key, and the number of sets there. In order of size, one
+    of a group's neighbours is near enough if any group is."""
+    of_key = Window.partitionBy("key")
+    by_size = of_key.orderBy("n_shingles")
+    size = F.col("n_shingles")
+    near = (100 * F.lag(size).over(by_size) >= percent * size) | (100 * size >= percent * F.lead(size).over(by_size))
+    return (keyed.withColumn("near", near).withColumn("rivals", F.sum("sets").over(of_key))
+            .where(F.col("near") | (F.col("sets") > 1)).select("key", "head", "rivals"))
 
 
 def _similar_bitmaps(percent: int):
-    """Of a partition by key and pair of blocks: pairs of groups in different
+    """Of a partition by key and pair of blocks: pairs of sets in different
     classes that may be similar."""
     def folded(bitmap: np.ndarray, width: int) -> np.ndarray:
         while len(bitmap) > width:
@@ -164,25 +179,34 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(full.select("a", "b", "set_a", "set_b"), verify, "a long, b long")
 
 
-def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, exact: bool = False) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles (distinct runs
     of ``words`` words) and component_id, the smallest doc_id that links lead to.
 
-    Two documents are linked if the shingles they share are at least ``percent`` in
-    a hundred of all that either has. Texts without words are linked with nothing.
-    A row without doc_id joins the class of equal texts, or has none."""
+    Two documents are linked if the shingles they share are at least ``percent`` (80 or
+    more) in a hundred of all that either has. Texts without words are linked with
+    nothing. A row without doc_id joins the class of equal texts, or has none.
+
+    A link is overlooked once in 10^12 at the threshold, and less often above it. With
+    ``exact``, and for any ``percent``, single shingles are keys and none can be; that
+    takes far longer where many documents quote the same passages."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    signed = materialize(spark, map_batches(docs, _signatures(words), "doc_id long, n_shingles long, digest binary, keys array<long>, bitmap binary"), "signatures")
-    groups = signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"))
-    members = materialize(spark, signed.select("doc_id", "n_shingles", "digest").join(groups, ["digest", "n_shingles"], "left").drop("digest"), "members")
-    own = members.where("node = doc_id").select("node").distinct()
-    nodes = signed.where("n_shingles > 0").withColumnRenamed("doc_id", "node").join(own, "node", "left_semi").dropDuplicates(["node"])
-
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = materialize(spark, keyed.repartition("key").mapInArrow(_shared_keys, "key long, node long, groups long, block long"), "shared-keys")
-    near = shared.groupBy("node").agg(F.sum("groups").alias("score"))
-    near = materialize(spark, near.join(nodes, "node").select("node", "score", "n_shingles", "bitmap"), "near-groups")
+    signed = materialize(spark, map_batches(docs, _signatures(words, percent, exact),
+                                            "doc_id long, n_shingles long, digest binary, prefix binary, keys array<long>, bitmap binary"), "signatures")
+    own = signed.withColumnRenamed("doc_id", "node")
+
+    # Aggregates are stored before they are joined, as only joins of plain tables are dealt anew where a key is frequent.
+    sets = materialize(spark, signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "prefix").agg(F.min("doc_id").alias("node")), "sets")
+    grouped = sets.where("node is not null").groupBy("prefix", "n_shingles")
+    groups = materialize(spark, grouped.agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("sets")), "groups")
+    heads = sets.join(groups, ["prefix", "n_shingles"]).where("node = head").select("node", "digest", "sets")
+    keyed = (own.select("node", "digest", "n_shingles", "keys").join(heads, ["node", "digest"]).dropDuplicates(["node", "digest"])
+             .select(F.explode("keys").alias("key"), F.col("node").alias("head"), "n_shingles", "sets"))
+    inside = sets.join(groups, ["prefix", "n_shingles"]).select("head", "node")
+    shared = materialize(spark, _near_groups(keyed, percent).join(inside, "head").select("key", "node", "rivals"), "shared-keys")
+    near = materialize(spark, shared.groupBy("node").agg(F.sum("rivals").alias("score")), "scores")
+    near = materialize(spark, near.join(own.select("node", "n_shingles", "bitmap"), "node").dropDuplicates(["node"]), "near-sets")
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = as_bytes(batch["text"])
@@ -190,28 +214,30 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return pa.record_batch({"node": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
 
     texts = docs.join(broadcast_if_small(near.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
-    sets = materialize(spark, map_batches(texts, shingles, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    full = materialize(spark, map_batches(texts, shingles, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
-    # Each group with the one that has most in common with the others of its key.
+    # Each set with the one that has most in common with the others of its key.
     placed = shared.join(near.select("node", "score", "n_shingles"), "node")
-    centre = placed.groupBy("key").agg(F.max(F.struct("score", -F.col("node"), "n_shingles")).alias("centre"))
+    centre = materialize(spark, placed.groupBy("key").agg(F.max(F.struct("score", -F.col("node"), "n_shingles")).alias("centre")), "centres")
     stars = (placed.join(centre, "key").select("node", "n_shingles", (-F.col("centre.col2")).alias("hub"), F.col("centre.n_shingles").alias("hub_size"))
              .where((F.col("node") != F.col("hub")) & (100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")))
              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    links = materialize(spark, _links(stars, sets, percent), "links")
+    links = materialize(spark, _links(stars, full, percent), "links")
     classes = connected_components(links)
 
-    # Keys whose groups are still in different classes.
+    # Keys whose sets are still in different classes.
     placed = placed.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("key")
-    rows = placed.join(open_, "key").join(near.select("node", "bitmap"), "node")
-    rows = (rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("groups") - 1) / BLOCK))))
+    open_ = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    blocks = F.floor((F.col("rivals") - 1) / BLOCK) + 1
+    rows = placed.join(materialize(spark, open_.select("key"), "open-keys"), "key").join(near.select("node", "bitmap"), "node")
+    rows = (rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
             .select("key", "low", "high", "block", "node", "n_shingles", "component", "bitmap"))
     pairs = rows.repartition("key", "low", "high").mapInArrow(_similar_bitmaps(percent), "a long, b long").distinct()
-    more = materialize(spark, _links(pairs, sets, percent), "links")
+    more = materialize(spark, _links(pairs, full, percent), "links")
     if more.limit(1).count():
         classes = connected_components(links.union(more))
+    members = signed.select("doc_id", "n_shingles", "digest").join(sets.select("digest", "n_shingles", "node"), ["digest", "n_shingles"], "left")
     return (members.join(classes, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")))
 

@@ -201,13 +201,14 @@ def shingles(text, n):
     return frozenset(zip(*(own[k:] for k in range(n)))) if len(own) >= n else frozenset([tuple(own)] if own else [])
 
 
-def test_similar_classes_match_all_pairs(spark, docs, texts):
+@pytest.mark.parametrize("exact", [False, True])
+def test_similar_classes_match_all_pairs(spark, docs, texts, exact):
     rng = np.random.default_rng(8)
     base = words(rng, 120).split()
     near = {2000 + i: " ".join(w if rng.random() > 0.012 else "new" + str(rng.integers(1e6)) for w in base) for i in range(60)}
     texts = texts | near
     docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(near.items()), "doc_id long, text string"))
-    found = similar_documents.similar_classes(docs, words=4, percent=85).collect()
+    found = similar_documents.similar_classes(docs, words=4, percent=85, exact=exact).collect()
     sets = {i: shingles(t, 4) for i, t in texts.items()}
     label = {i: i for i in texts}
     for _ in range(10):
@@ -226,6 +227,32 @@ def test_short_texts_are_similar_to_themselves_without_the_last_word(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(80)}
 
 
+def test_groups_of_one_prefix_are_expanded_to_their_members(spark, monkeypatch):
+    """With a prefix of one key, texts with a few changed words share it and their size,
+    though not all of them are similar; keys without a partner near in size go."""
+    monkeypatch.setattr(similar_documents, "KEYS", 1)
+    rng = np.random.default_rng(3)
+    base = words(rng, 80, "abcdefghijklmnop").split()
+    rows = [(0, " ".join(base))]
+    rows += [(i, " ".join(w if k not in {i % 60 + 5, i * 7 % 60 + 5} else f"new{i}x{k}" for k, w in enumerate(base))) for i in range(1, 50)]
+    sets = {i: similar_documents.shingle_sets([t.encode()], 4)[0] for i, t in rows}
+    prefixes = collections.Counter((similar_documents._prefix_runs(s).tobytes(), len(s)) for s in sets.values())
+    assert max(prefixes.values()) > 5
+    found = {r.doc_id: r.component_id for r in similar_documents.similar_classes(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()}
+    by_prefix = collections.defaultdict(list)
+    for i, s in sets.items():
+        by_prefix[similar_documents._prefix_runs(s).tobytes()].append(i)
+    for same in by_prefix.values():
+        for a in same:
+            for b in same:
+                both = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                    assert found[a] == found[b]
+    keyed = spark.createDataFrame([(1, 10, 50, 1), (1, 11, 100, 1), (1, 12, 120, 1), (2, 10, 50, 1), (3, 13, 9, 2)], "key long, head long, n_shingles long, sets long")
+    left = similar_documents._near_groups(keyed, 80).collect()
+    assert {tuple(r) for r in left} == {(1, 11, 3), (1, 12, 3), (3, 13, 2)}
+
+
 def first_time_bytes(texts):
     seen, kept = set(), {}
     for i in sorted(texts):
