@@ -1,8 +1,11 @@
 """Cases that once went wrong, and label rates of sparse ids."""
 
+import math
+
 import pandas as pd
+import pytest
 
-from kiln.ml.label_rates import rate_columns, with_label_rates
+from kiln.ml.label_rates import label_odds, rate_columns, with_label_rates, with_saved_odds
 from kiln.operators import stats
 from kiln.plans import click
 from kiln.sources.delimited import read_delimited, write_delimited
@@ -49,6 +52,19 @@ def test_label_rates_use_rare_ids_but_never_the_tested_fold(spark):
     assert rare.loc[93, "ids"] == 0
 
 
+def test_saved_odds_rate_later_rows(spark, tmp_path):
+    pairs = "array<struct<id:long,value:double>>"
+    known = [(1.0, [(1, 1.0), (2, 1.0)]), (0.0, [(1, 1.0)]), (1.0, [(2, 3.0)]), (0.0, [])]
+    label_odds(spark.createDataFrame(known, f"label double, pairs {pairs}")).write.parquet(f"{tmp_path}/odds")
+    new = spark.createDataFrame([(10, [(1, 1.0), (2, 4.0), (9, 7.0)]), (11, [(9, 1.0)]), (12, [])], f"k long, pairs {pairs}")
+    found = with_saved_odds(new, spark.read.parquet(f"{tmp_path}/odds"), "k").toPandas().set_index("k")
+    one, two = ((hits + 20 * 0.5) / (2 + 20) for hits in (1, 2))  # half of the known rows have the label
+    one, two = (math.log(rate / (1 - rate)) for rate in (one, two))
+    assert found.loc[10, [*rate_columns(0)]].tolist() == pytest.approx([(one + two) / 2, min(one, two), max(one, two), one + two, 2, 4])
+    assert (found.loc[[11, 12]] == 0).all(axis=None)
+    assert label_odds(spark.createDataFrame([], f"label double, pairs {pairs}")).count() == 0
+
+
 def test_sample_lines_are_cleaned_or_set_apart(spark):
     cases = {'1 qid:5 1:2.5 "2:nan"': (None, 1.0, 5, [1, 2], [2.5, 0.0]), " -1e2\t3:.5 ": (None, -100.0, None, [3], [0.5]), "7": (None, 7.0, None, [], []),
              "": ("label",), "x qid:y": ("label",), "1 qid:1.5 1:2": ("qid",), "1 1:2 qid:3": ("pair",), "1 99999999999999999999:1": ("pair",), "1 1:2:3": ("pair",),
