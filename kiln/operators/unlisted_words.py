@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.word_places import word_places
 from kiln.sources.parquet_io import materialize
 
 CHINESE = "[一-鿿]"
@@ -114,22 +115,18 @@ def split_with_unlisted(texts: DataFrame, lexicon: DataFrame, phrases: Sequence[
     spark = texts.sparkSession
     given = spark.createDataFrame([(p,) for p in phrases], "word string")
     words = lexicon.select("word").union(given).where(F.col("word").rlike(f"^{CHINESE}+$")).distinct()
-    lengths = [r[0] for r in words.select(F.char_length("word")).distinct().collect()]
     present = texts.where(F.col("text").isNotNull())
-    characters = present.select("id", F.regexp_extract_all("text", F.lit("(?s)."), F.lit(0)).alias("characters")).where(F.size("characters") > 0)
-    starts = F.sequence(F.lit(1), F.size("characters"))
-    runs = F.flatten(F.transform(F.array(*[F.lit(n) for n in lengths]), lambda n: F.transform(
-        starts, lambda at: F.struct((at - 1).alias("place"), n.alias("length"), F.array_join(F.slice("characters", at, n), "").alias("word")))))
-    found = characters.select("id", F.inline(runs)).where(F.char_length("word") == F.col("length")).join(words, "word")
-    # As many places as a text has characters.
-    longest = found.groupBy("id", "place").agg(F.max("length").alias("length")).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("place", "length"))).alias("places"))
+    # As many places as a text has words.
+    found = word_places(present, words).groupBy("id").agg(F.collect_list(F.struct("place", "length")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [listed_parts(text or "", dict(places or ())) for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist())]
+            # In rising order, so that the longest word at a place stays.
+            longest = [dict(sorted((p["place"], p["length"]) for p in places or ())) for places in batch["places"].to_pylist()]
+            parts = [listed_parts(text or "", places) for text, places in zip(batch["text"].to_pylist(), longest)]
             yield pa.record_batch({"id": batch["id"], "parts": pa.array(parts, pa.list_(pa.struct([("text", pa.string()), ("listed", pa.bool_())])))})
 
-    joined = texts.select("id", "text").join(longest, "id", "left")
+    joined = texts.select("id", "text").join(found, "id", "left")
     parts = materialize(spark, joined.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, parts {PARTS}"), "listed-words")
     model = _learn(parts, present)
 
