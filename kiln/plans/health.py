@@ -24,6 +24,7 @@ from kiln.functions import strings, values
 from kiln.ml.metrics import regression_scores
 from kiln.operators.ordering import first_appearance_ids, with_position
 from kiln.operators.stats import clip_col, grouped_quantiles
+from kiln.operators.word_places import word_places
 from kiln.sources.parquet_io import materialize
 from kiln.sources.tables import ORDER_COL, read_table
 
@@ -264,20 +265,17 @@ def segment_texts(texts: DataFrame, text: str, lexicon: DataFrame, phrases: Sequ
 
     A word of ``lexicon`` (phrase) is as likely as it is frequent in ``texts``, so
     that entries which only join the end of one word to the start of the next lose.
-    ``phrases`` are the caller's and always stay whole. Texts are joined with the
-    lexicon by their short runs of characters; it may be of any size."""
+    ``phrases`` are the caller's and always stay whole. The lexicon may be of any size."""
     spark = texts.sparkSession
-    given = spark.createDataFrame([(p,) for p in phrases], "run string").withColumn("given", F.lit(True))
-    words = (lexicon.select(F.col("phrase").alias("run"), F.lit(False).alias("given")).union(given)
-             .where(F.char_length("run") >= 2).groupBy("run").agg(F.max("given").alias("given")))
-    longest = words.agg(F.max(F.char_length("run"))).first()[0] or 2
-    distinct = texts.select(F.col(text).alias("_text")).na.drop().distinct().withColumn("_id", F.md5("_text"))
-    found = materialize(spark, character_runs(distinct, "_text", 2, longest, "_id").join(words, "run"), "word_places")
-    counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    given = spark.createDataFrame([(p,) for p in phrases], "word string")
+    words = lexicon.select(F.col("phrase").alias("word")).union(given).where(F.char_length("word") >= 2).distinct()
+    distinct = materialize(spark, texts.select(F.col(text).alias("_text")).na.drop().distinct().withColumn("_id", F.unhex(F.md5("_text"))), "distinct_texts")
+    found = materialize(spark, word_places(distinct.select(F.col("_id").alias("id"), F.col("_text").alias("text")), words), "word_places")
+    counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     total = found.count() + 1
-    cost = F.when(F.col("given"), F.col("length") * F.lit(WHOLE)).otherwise(-F.log(F.col("n") / F.lit(float(total))))
+    cost = F.when(F.col("word").isin(list(phrases)), F.col("length") * F.lit(WHOLE)).otherwise(-F.log(F.col("n") / F.lit(float(total))))
     # As many places as a text has room for.
-    places = found.join(counts, "run").groupBy("_id").agg(F.collect_list(F.struct("place", "length", cost.alias("cost"))).alias("_places"))
+    places = found.join(counts, "word").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("place", "length", cost.alias("cost"))).alias("_places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
