@@ -28,14 +28,15 @@ def check_weights(rows: pd.DataFrame, label, columns, weights, within):
             assert abs(own.sum() - by[c, value].weight) <= within and by[c, value].n_rows == len(own)
 
 
-def test_logistic_weights_reach_the_minimum(spark):
+@pytest.mark.parametrize("near_values", [500_000, 0])
+def test_logistic_weights_reach_the_minimum(spark, near_values):
     rng = np.random.default_rng(2)
     rows = pd.DataFrame({"a": rng.integers(0, 40, 3000), "b": rng.choice([-1, 5, 7], 3000)})
     rows["c"] = rows["a"] // 4  # goes with a
     planted = np.where(rows["a"] % 5 == 0, 2.0, -0.5) + np.where(rows["b"] == 7, -1.5, 0.3)
     rows["y"] = (rng.random(3000) < 1 / (1 + np.exp(-planted))).astype(int)
     data = spark.createDataFrame(rows)
-    weights = fit_weights(data, "y", ["a", "b", "c"]).toPandas()
+    weights = fit_weights(data, "y", ["a", "b", "c"], near_values=near_values).toPandas()
     check_weights(rows, "y", ["a", "b", "c"], weights, 0.01)
     own = weights[weights["column"] == "b"].set_index("value")["weight"]
     assert own[5] - own[7] == pytest.approx(1.8, abs=0.3)
