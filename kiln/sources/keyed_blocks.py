@@ -22,9 +22,9 @@ def block_lines(df: DataFrame, key: str, dimension: str, type_: str, label: str,
 
 
 def write_blocks(df: DataFrame, path: str) -> str:
-    """Write (key, dimension, type, label, features) rows as block lines."""
+    """Write (key, dimension, type, label, features) rows as block lines in gzip files."""
     block_lines(df, "key", "dimension", "type", "label", "features").write \
-        .mode("errorifexists").text(path)
+        .mode("errorifexists").text(path, compression="gzip")
     return path
 
 
