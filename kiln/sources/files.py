@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, located = _located(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def write_file(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small file that the caller holds in memory; fails if it exists."""
     system, located = _located(spark, path)

@@ -2,8 +2,9 @@
 
 Both read the log as a file stream and keep running aggregates in the state
 store. Late rows are never dropped: there is no watermark, so a row counts
-in its own day however late it arrives (state grows with the number of
-keys; on a cluster use the RocksDB state store provider). Results are
+in its own day however late it arrives. State grows with the number of
+keys, so it is kept by RocksDB, on disk, in as many partitions as the log's size
+asks for. Results are
 written with ``foreachBatch``: each micro-batch's updated keys go to a
 folder named by the batch id, overwritten if the batch is replayed, so a
 restart from the checkpoint never counts twice. The current table is, per
@@ -12,18 +13,44 @@ key, the row of the latest batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.dates import epoch_date
 from kiln.session import checkpoint_dir, output_dir
-from kiln.sources.files import is_folder
+from kiln.sources.files import is_folder, stored_bytes
 from kiln.sources.tables import table_path
 
 IMPRESSION_SCHEMA = "user bigint, time_stamp bigint, adgroup_id bigint, pid string, nonclk int, clk int"
 BEHAVIOR_SCHEMA = "user bigint, time_stamp bigint, btag string, cate bigint, brand bigint"
 
 
+# Parquet bytes of a log whose keys one task keeps: about a million rows.
+STATE_BYTES = 8 << 20
+
+
+@contextmanager
+def state_settings(spark: SparkSession, log_bytes: int) -> Iterator[None]:
+    """Streams that first start inside keep their state on disk, in partitions that don't grow with
+    the log. A restarted stream has the settings of its first start."""
+    key, store = "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore"
+    wanted = {key: str(max(int(spark.conf.get(key)), -(-log_bytes // STATE_BYTES))),
+              f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              f"{store}.rocksdb.trackTotalNumberOfRows": "false",  # it costs a lookup for every row written
+              f"{store}.rocksdb.boundedMemoryUsage": "true"}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    try:
+        for k, value in wanted.items():
+            spark.conf.set(k, value)
+        yield
+    finally:
+        for k, value in before.items():
+            spark.conf.unset(k) if value is None else spark.conf.set(k, value)
+
+
 def folder_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """A file stream of every Parquet file in ``path``, ``max_files`` per micro-batch."""
     reader = spark.readStream.schema(schema)
@@ -87,7 +114,8 @@ def impression_stream_daily_ctr(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the impressions and return the final clicks, shows and rate per ad and day."""
     stream = table_stream(spark, folder, "impressions", IMPRESSION_SCHEMA)
     out, ckpt = _stream_folder(spark, "impression_stream_daily_ctr")
-    run_update_stream(daily_ctr_stream(stream), out, ckpt)
+    with state_settings(spark, stored_bytes(spark, table_path(folder, "impressions"))):
+        run_update_stream(daily_ctr_stream(stream), out, ckpt)
     return latest_state(spark, out, ["adgroup_id", "day"]).select("adgroup_id", "day", "shows", "clicks", "ctr")
 
 
@@ -95,7 +123,8 @@ def behavior_stream_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the behaviour log, drop repeated rows, and return counts per user, day and tag."""
     stream = table_stream(spark, folder, "behavior_log", BEHAVIOR_SCHEMA)
     out, ckpt = _stream_folder(spark, "behavior_stream_dedup_counts")
-    run_update_stream(dedup_action_stream(stream), out, ckpt)
+    with state_settings(spark, stored_bytes(spark, table_path(folder, "behavior_log"))):
+        run_update_stream(dedup_action_stream(stream), out, ckpt)
     return latest_state(spark, out, ["user", "day", "btag"]).select("user", "day", "btag", "n")
 
 

@@ -55,3 +55,11 @@ def test_stream_batches_and_restart_do_not_double_count(spark, sf001):
     got = logs.latest_state(spark, out, ["adgroup_id", "day"]).toPandas()
     want = run_sql(sf001, logs.DAILY_CTR_SQL)
     assert_same_rows(got, want, ["adgroup_id", "day", "shows", "clicks", "ctr"])
+
+
+def test_state_partitions_grow_with_the_log(spark, sf001):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with logs.state_settings(spark, 100 * logs.STATE_BYTES + 1):
+        assert spark.conf.get(key) == "101" and "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.get(key) == before
