@@ -66,6 +66,13 @@ def test_conversion_feature_jobs_match_sql(spark, data_root, folder_name, job, s
     assert_query_matches_sql(job(spark, folder), folder, sql, tol=1e-6)
 
 
+def test_property_terms_are_counted_without_a_shuffle(spark):
+    log = spark.createDataFrame([(1, "10;20;10;30"), (2, "20"), (3, ""), (4, None)], "instance_id long, item_property_list string")
+    counts = cf.property_term_counts(log)
+    assert sorted(map(tuple, counts.collect())) == [(1, "10", 2), (1, "20", 1), (1, "30", 1), (2, "20", 1)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_train_test_split_share_and_repeatability(spark, sf001):
     a = cf.train_test_split(spark, sf001).toPandas().set_index("instance_id")
     b = cf.train_test_split(spark, sf001).toPandas().set_index("instance_id")
