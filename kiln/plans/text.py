@@ -1,6 +1,7 @@
 """Text weighting over the document table: smoothed TF-IDF, L2-normalised.
 
-Terms are lower-cased runs of two or more Unicode word characters. Term
+Terms are lower-cased runs of two or more Unicode word characters. Texts are
+dealt out by document before they are cut into terms, as they are smaller than their terms. Term
 counts are one aggregate per (document, term); document frequencies one
 aggregate per term; both are combined with a shuffle join on the term, and
 each document's norm comes from a window over that document's own terms.
@@ -17,7 +18,7 @@ from kiln.sources.tables import read_table
 
 def term_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, term, count) of every term in every document."""
-    return docs.select(key, F.explode(word_terms(text)).alias("term")) \
+    return docs.select(key, text).repartition(key).select(key, F.explode(word_terms(text)).alias("term")) \
         .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
 
 

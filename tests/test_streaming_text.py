@@ -63,3 +63,12 @@ def test_state_partitions_grow_with_the_log(spark, sf001):
     with logs.state_settings(spark, 100 * logs.STATE_BYTES + 1):
         assert spark.conf.get(key) == "101" and "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert spark.conf.get(key) == before
+
+
+def test_texts_are_dealt_out_before_they_are_cut_into_terms(spark):
+    docs = spark.createDataFrame([(1, "aa bb aa"), (1, "bb"), (2, "aa"), (3, None)], "doc long, text string")
+    counts = text.term_counts(docs, "doc", "text")
+    assert sorted(map(tuple, counts.collect())) == [(1, "aa", 2), (1, "bb", 2), (2, "aa", 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("RepartitionByExpression")  # the plan's last steps come first
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
